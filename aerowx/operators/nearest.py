@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from aerowx.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
 from aerowx.session import job_folder
 
+# Station rows below which the station side of a round is broadcast.
+STATION_BROADCAST_ROWS = 2_000_000
 # Relative margin on the acceptance radius that absorbs rounding of the vectors.
 _EXACT_MARGIN = 1e-7
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
@@ -58,8 +60,13 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
     ap = _with_vector(airports, "a_lat", "a_lon").select(
         "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
 
-    s = start if start is not None else _start_chord(st.count())
-    remaining = ap
+    n_stations = st.count()
+    s = start if start is not None else _start_chord(n_stations)
+    # Airports are clustered by line_no up front, so the candidate pairs (made
+    # next to them by a broadcast of the bounded station side) are reduced to
+    # one match per airport without shuffling the pairs.
+    small_stations = n_stations <= STATION_BROADCAST_ROWS
+    remaining = ap.repartition("line_no")
     done: list[DataFrame] = []
     while True:
         final = s > 2.0
@@ -74,7 +81,7 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
                             (F.col("_cx") + F.col("_o")[0]).alias("cx"),
                             (F.col("_cy") + F.col("_o")[1]).alias("cy"),
                             (F.col("_cz") + F.col("_o")[2]).alias("cz")))
-        pairs = ap_cells.join(st_cells, ["cx", "cy", "cz"])
+        pairs = ap_cells.join(F.broadcast(st_cells) if small_stations else st_cells, ["cx", "cy", "cz"])
         dist = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("s_lat"), F.col("s_lon"))
         best = (pairs
                 .select("line_no", "airport", "a_lat", "a_lon",

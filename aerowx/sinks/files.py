@@ -6,8 +6,10 @@ rerun after a stop replaces a partial output with the same rows.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerowx.schemas import LOOKUP_COLUMNS
 
@@ -34,9 +36,21 @@ def write_lookup(lookup: DataFrame, path: str) -> str:
     return path
 
 
+def libsvm_lines(labeled: DataFrame) -> DataFrame:
+    """``label index:value ...`` text lines: 1-based ascending indices, zero values omitted."""
+    arr = vector_to_array(F.col("features"), "float64") \
+        if not isinstance(labeled.schema["features"].dataType, T.ArrayType) else F.col("features")
+    entries = F.filter(F.transform(arr, lambda x, i: F.struct((i + 1).alias("i"), x.alias("v"))),
+                       lambda e: e["v"] != 0)
+    pairs = F.transform(entries, lambda e: F.concat(e["i"].cast("string"), F.lit(":"),
+                                                    e["v"].cast("string")))
+    return labeled.select(F.concat_ws(" ", F.col("label").cast("double").cast("string"), pairs)
+                          .alias("value"))
+
+
 def write_libsvm(labeled: DataFrame, path: str) -> str:
     """``label, features`` rows as LIBSVM text (zero values omitted), replacing earlier output."""
-    labeled.select("label", "features").write.mode("overwrite").format("libsvm").save(path)
+    libsvm_lines(labeled).write.mode("overwrite").text(path)
     return path
 
 
