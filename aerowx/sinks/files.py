@@ -14,16 +14,13 @@ from pyspark.sql import types as T
 from aerowx.schemas import LOOKUP_COLUMNS
 
 
-def _at_most(df: DataFrame, max_files: int) -> DataFrame:
-    """At most ``max_files`` partitions; a shuffle keeps the upstream work parallel."""
-    if df.rdd.getNumPartitions() <= max_files:
-        return df
-    return df.repartition(max_files)
-
-
 def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
-    """CSV with a header in at most ``max_files`` part files, replacing earlier output."""
-    (_at_most(df, max_files).write.mode("overwrite")
+    """CSV with a header in at most ``max_files`` part files, replacing earlier output.
+
+    A round-robin repartition (not a coalesce) sets the file count, so the
+    work upstream of the write keeps all of its tasks.
+    """
+    (df.repartition(max_files).write.mode("overwrite")
      .option("header", True)
      .csv(path))
     return path
