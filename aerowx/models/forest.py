@@ -46,6 +46,11 @@ def train(train_rows: DataFrame, indexer: VectorIndexerModel, **params) -> Pipel
     return Pipeline(stages=[indexer, forest(**params)]).fit(train_rows)
 
 
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add ``prediction``, the mean of the trees' outputs, to labeled or unlabeled rows."""
+    return model.transform(rows)
+
+
 def rmse_frame(predictions: DataFrame) -> DataFrame:
     """One row: ``n`` and ``rmse = sqrt(mean((prediction - label)^2))`` (null when n = 0)."""
     sq = F.pow(F.col("prediction") - F.col("label"), 2)

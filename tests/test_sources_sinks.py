@@ -116,3 +116,22 @@ def test_compact_rows_groups_files_and_keeps_order(spark, tmp_dir):
     per_file = (back.select("source_file", F.col("_metadata.file_path").alias("f"))
                 .groupBy("source_file").agg(F.countDistinct("f").alias("n")))
     assert per_file.where("n > 1").count() == 0
+
+
+def test_keyed_files_select_by_stem(spark, tmp_dir):
+    from aerowx.sources.csv import read_keyed_files
+    schema = T.StructType([T.StructField("v", T.IntegerType())])
+    for rel in ["2017/123.csv", "2017/123.csv.gz.txt", "2017/123", "2018/1234.csv", "2018/123.csv"]:
+        _write(f"{tmp_dir}/keyed/{rel}", "v\n1\n")
+    for limit in (10, 0):
+        got = read_keyed_files(spark, f"{tmp_dir}/keyed", ["123", "999"], schema, max_literal_keys=limit)
+        assert got.count() == 3
+
+
+def test_union_all_by_position_and_name(spark):
+    from aerowx.operators.union import union_all
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([("y", 2)], "s string, n int")
+    c = spark.createDataFrame([(1, "x")], "k int, t string")
+    assert union_all([a, c]).columns == ["n", "s"] and union_all([a, c]).count() == 2
+    assert sorted(tuple(r) for r in union_all([a, b], by_name=True).collect()) == [(1, "x"), (2, "y")]
