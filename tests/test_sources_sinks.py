@@ -26,9 +26,10 @@ def test_typed_csv_drops_bad_lines_whatever_is_selected(spark, tmp_dir):
     header = "airport,a_lat,a_lon,station,s_lat,s_lon,station_dist"
     _write(f"{tmp_dir}/lk/part-0.csv", "\n".join([
         header, "AAA,1.0,2.0,01001099999,1.5,2.5,3.25", "BBB,1.0,2.0,A0000253928,1.5,2.5,4.0",
-        "CCC,1.0,2.0", "DDD,1.0,2.0,0123,1.5,2.5,far", header]) + "\n")
+        "CCC,1.0,2.0", "DDD,1.0,2.0,0123,1.5,2.5,far", header, "EEE" + ",1.0" * 40, ""]) + "\n")
     df = read_typed_csv(spark, f"{tmp_dir}/lk", LOOKUP_SCHEMA)
     assert df.count() == 2
+    assert df.select("a_lat").count() == 2 and len(df.collect()) == 2
     assert sorted(r[0] for r in df.select("airport").collect()) == ["AAA", "BBB"]
     assert sorted(r[0] for r in df.select("station").collect()) == ["01001099999", "A0000253928"]
 
