@@ -23,7 +23,7 @@ BINS_GRID = [10, 25, 50, 75, 100, 150, 200]
 TREES_GRID = [10, 20, 30, 40, 50, 60, 70, 80, 90, 100]
 
 # Spark's forest defaults, which the experiments vary one at a time.
-DEFAULTS = {"numTrees": 20, "maxDepth": 5, "maxBins": 32}
+DEFAULTS = {"num_trees": 20, "max_depth": 5, "max_bins": 32}
 
 
 @dataclass

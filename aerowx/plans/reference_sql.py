@@ -323,3 +323,20 @@ SELECT * EXCLUDE (stem, file_name) FROM (
     FROM weather_daily)
 WHERE file_name LIKE '%.%' AND stem IN (SELECT station FROM matches)""")
 COMPACTED_WEATHER_SQL = "SELECT STATION, DATE, source_file FROM weather_daily"
+STATION_DISTANCE_SQL = _with(_ENRICH_CTES, """
+SELECT band, count(*)::BIGINT AS flights, count(*) FILTER (WHERE WEATHER_DELAY > 0)::BIGINT AS delayed,
+       avg(WEATHER_DELAY) AS mean_minutes,
+       avg(CASE WHEN ORIGIN_PRCP <> 99.99 THEN ORIGIN_PRCP END) AS mean_origin_prcp,
+       min(ORIGIN_STATION_DIST) AS min_km, max(ORIGIN_STATION_DIST) AS max_km
+FROM (SELECT *, CASE WHEN ORIGIN_STATION_DIST < 10 THEN 'under 10 km'
+                     WHEN ORIGIN_STATION_DIST < 25 THEN '10-25 km'
+                     WHEN ORIGIN_STATION_DIST < 100 THEN '25-100 km'
+                     WHEN ORIGIN_STATION_DIST < 500 THEN '100-500 km'
+                     ELSE '500 km or more' END AS band
+      FROM enriched)
+GROUP BY band""")
+ROUTE_MONTH_SQL = _with(_ENRICH_CTES, """
+SELECT ORIGIN, DEST, date_trunc('month', DATE)::DATE AS month, count(*)::BIGINT AS flights,
+       count(*) FILTER (WHERE WEATHER_DELAY > 0)::BIGINT AS delayed,
+       sum(WEATHER_DELAY) AS total_minutes, max(WEATHER_DELAY) AS max_minutes
+FROM enriched GROUP BY ORIGIN, DEST, 3""")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.operators import enrich as ops
-from aerowx.operators.joins import WEATHER_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import LOOKUP_BROADCAST_ROWS, WEATHER_BROADCAST_ROWS, broadcast_if_small
 from aerowx.plans.enrichment import enriched_frame, lookup_frame
 from aerowx.schemas import CAUSES
 from aerowx.sources import tables
@@ -123,7 +123,7 @@ def storm_flag_delay_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     wx = tables.weather_daily(spark, data_dir)
     used = lookup_frame(spark, data_dir).select(F.col("station").alias("ORIGIN_STATION")).distinct()
     flags = (wx.select(F.col("STATION").alias("ORIGIN_STATION"), "DATE", "FRSHTT")
-             .join(F.broadcast(used), "ORIGIN_STATION", "left_semi"))
+             .join(broadcast_if_small(used, LOOKUP_BROADCAST_ROWS), "ORIGIN_STATION", "left_semi"))
     joined = e.join(broadcast_if_small(flags, WEATHER_BROADCAST_ROWS), ["ORIGIN_STATION", "DATE"])
     return _flag_summary(joined.withColumn("flag", storm_flag(F.col("FRSHTT"))), "flag")
 
@@ -149,3 +149,42 @@ def sampled_label_stats(spark: SparkSession, data_dir: str, fraction: float = 0.
     s = enriched_frame(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
     return s.agg(F.count(F.lit(1)).alias("n"), F.avg("WEATHER_DELAY").alias("mean"),
                  F.stddev_samp("WEATHER_DELAY").alias("stddev"))
+
+
+# Upper bounds (km, exclusive) of the station-distance bands.
+DISTANCE_BANDS = [(10.0, "under 10 km"), (25.0, "10-25 km"), (100.0, "25-100 km"), (500.0, "100-500 km")]
+FAR_BAND = "500 km or more"
+
+
+def distance_band(km):
+    """The band of a station distance in km."""
+    expr = None
+    for bound, name in DISTANCE_BANDS:
+        expr = F.when(km < bound, name) if expr is None else expr.when(km < bound, name)
+    return expr.otherwise(FAR_BAND)
+
+
+def weather_delay_by_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather delay by how far the origin's matched station lies from the airport.
+
+    Matching has no radius limit, so some airports take their weather from a
+    distant station; if the measured weather explains delay less well there,
+    the share of delayed flights and the mean delay per band show it.
+    """
+    e = enriched_frame(spark, data_dir).withColumn("band", distance_band(F.col("ORIGIN_STATION_DIST")))
+    return e.groupBy("band").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("WEATHER_DELAY") > 0, 1)).alias("delayed"),
+        F.avg("WEATHER_DELAY").alias("mean_minutes"),
+        F.avg(F.when(F.col("ORIGIN_PRCP") != 99.99, F.col("ORIGIN_PRCP"))).alias("mean_origin_prcp"),
+        F.min("ORIGIN_STATION_DIST").alias("min_km"), F.max("ORIGIN_STATION_DIST").alias("max_km"))
+
+
+def route_weather_delay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather delay per route and calendar month, for seasonal route planning."""
+    e = enriched_frame(spark, data_dir).withColumn("month", F.trunc("DATE", "month"))
+    return e.groupBy("ORIGIN", "DEST", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count(F.when(F.col("WEATHER_DELAY") > 0, 1)).alias("delayed"),
+        F.sum("WEATHER_DELAY").alias("total_minutes"),
+        F.max("WEATHER_DELAY").alias("max_minutes"))

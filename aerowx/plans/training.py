@@ -258,7 +258,7 @@ def best_grid_point(p: Prepared) -> tuple[dict, float | None]:
         for value, rmse, _ in rf.sweep(p.train, p.test, p.indexer, param, grid):
             if rmse is not None and (best_rmse is None or rmse < best_rmse):
                 best, best_rmse = {param: value}, rmse
-    params = {"max_depth": 5, "max_bins": 32, "num_trees": 20, **(best or {})}
+    params = {**rf.DEFAULTS, **(best or {})}
     return params, best_rmse
 
 
