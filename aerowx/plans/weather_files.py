@@ -60,8 +60,10 @@ def extract_station_weather(weather: DataFrame, lookup: DataFrame, output: str)
     name never overwrite each other because rows, not files, are stored.
     """
     kept = select_by_stem(weather, used_station_keys(lookup))
+    # Clustering by station and delivering file keeps each station's folder
+    # to a few files while a station with very many rows spreads over tasks.
     (kept.withColumnRenamed("stem", "station_key")
-     .repartition("station_key")
+     .repartition("station_key", "source_file")
      .write.mode("overwrite").partitionBy("station_key").parquet(output))
     return weather.sparkSession.read.parquet(output).select(*weather.columns)
 
