@@ -61,6 +61,7 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
         "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
 
     n_stations = st.count()
+    n_remaining = ap.count()
     s = start if start is not None else _start_chord(n_stations)
     # Airports are clustered by line_no up front, so the candidate pairs (made
     # next to them by a broadcast of the bounded station side) are reduced to
@@ -98,9 +99,12 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
         done.append(best)
         if final:
             break
-        remaining = remaining.join(best.select("line_no"), "line_no", "left_anti")
-        if remaining.isEmpty():
+        # Airports without any candidate are absent from the round's table,
+        # so what is left is what was left minus what this round accepted.
+        n_remaining -= best.count()
+        if n_remaining == 0:
             break
+        remaining = remaining.join(best.select("line_no"), "line_no", "left_anti")
         s *= growth
     st.unpersist()
     ap.unpersist()
