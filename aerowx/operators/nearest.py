@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from aerowx.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
 from aerowx.session import job_folder
 
+# Airports matched by one task of a round (each meets a few hundred candidate stations).
+AIRPORTS_PER_TASK = 2_000
 # Station rows below which the station side of a round is broadcast.
 STATION_BROADCAST_ROWS = 2_000_000
 # Relative margin on the acceptance radius that absorbs rounding of the vectors.
@@ -42,6 +44,11 @@ def _cells(s: float):
     return [F.floor(F.col(c) / F.lit(s)).cast("long") for c in ("_x", "_y", "_z")]
 
 
+def _airport_partitions(spark, airport_count: int) -> int:
+    """Enough partitions for the rounds' airport side, but no empty ones for a small catalog."""
+    return max(1, min(spark.sparkContext.defaultParallelism * 4, -(-airport_count // AIRPORTS_PER_TASK)))
+
+
 def _start_chord(station_count: int) -> float:
     """A cube side of a few mean station spacings, so most airports finish in round one."""
     if station_count <= 0:
@@ -67,7 +74,7 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
     # next to them by a broadcast of the bounded station side) are reduced to
     # one match per airport without shuffling the pairs.
     small_stations = n_stations <= STATION_BROADCAST_ROWS
-    remaining = ap.repartition("line_no")
+    remaining = ap.repartition(_airport_partitions(spark, n_remaining), "line_no")
     done: list[DataFrame] = []
     while True:
         final = s > 2.0
