@@ -74,11 +74,21 @@ def weather_for(weather: DataFrame, end: str) -> DataFrame:
                           *[F.col(m).alias(f"{end}_{m}") for m in MEASURES])
 
 
-def attach_stations(flights: DataFrame, lookup: DataFrame, check_size: bool = True) -> DataFrame:
-    """Inner-join every lookup row for ORIGIN and for DEST (exact codes); repeats multiply."""
+def lookup_is_small(lookup: DataFrame) -> bool:
+    """Whether the lookup has at most ``LOOKUP_BROADCAST_ROWS`` rows (one bounded count)."""
+    return lookup.limit(LOOKUP_BROADCAST_ROWS + 1).count() <= LOOKUP_BROADCAST_ROWS
+
+
+def attach_stations(flights: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
+    """Inner-join every lookup row for ORIGIN and for DEST (exact codes); repeats multiply.
+
+    ``small`` is the outcome of ``lookup_is_small`` when the caller has it.
+    """
     lk = lookup.select("airport", "station", "station_dist")
-    if check_size:
-        lk = broadcast_if_small(lk, LOOKUP_BROADCAST_ROWS)
+    if small is None:
+        small = lookup_is_small(lookup)
+    if small:
+        lk = F.broadcast(lk)
     out = flights
     for end in ENDS:
         out = out.join(lookup_for(lk, end), end, "inner")
@@ -90,11 +100,16 @@ def attach_weather(flights: DataFrame, weather: DataFrame, end: str) -> DataFram
     return flights.join(weather_for(weather, end), [f"{end}_STATION", "FL_DATE"], "inner")
 
 
-def used_weather(weather: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Pruned weather of the stations some airport is matched to, size-checked for broadcast."""
-    stations = broadcast_if_small(lookup.select(F.col("station").alias("STATION")).distinct(),
-                                  LOOKUP_BROADCAST_ROWS)
-    used = prune_weather(weather).join(stations, "STATION", "left_semi")
+def used_weather(weather: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
+    """Pruned weather of the stations some airport is matched to, size-checked for broadcast.
+
+    The distinct stations are never more than the lookup rows, so a small
+    lookup (``small``) makes them small too.
+    """
+    if small is None:
+        small = lookup_is_small(lookup)
+    stations = lookup.select(F.col("station").alias("STATION")).distinct()
+    used = prune_weather(weather).join(F.broadcast(stations) if small else stations, "STATION", "left_semi")
     return broadcast_if_small(used, WEATHER_BROADCAST_ROWS)
 
 
@@ -107,8 +122,9 @@ def flights_with_stations(flights: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def flights_with_origin_weather(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFrame:
     """Flights with stations at both ends and the raw weather of the origin station."""
-    with_st = attach_stations(uncancelled(flights).select("FL_DATE", "ORIGIN", "DEST"), lookup)
-    out = attach_weather(with_st, used_weather(weather, lookup), "ORIGIN")
+    small = lookup_is_small(lookup)
+    with_st = attach_stations(uncancelled(flights).select("FL_DATE", "ORIGIN", "DEST"), lookup, small)
+    out = attach_weather(with_st, used_weather(weather, lookup, small), "ORIGIN")
     return out.select("FL_DATE", "ORIGIN", "DEST", "ORIGIN_STATION", "DEST_STATION",
                       *[f"ORIGIN_{m}" for m in MEASURES])
 
@@ -122,8 +138,9 @@ def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFra
     cleaned (null and NaN to 0) and the 999.9 code is cleared in every
     measure but mean temperature. ``DATE`` is the flight date.
     """
-    out = attach_stations(prune_flights(uncancelled(flights)), lookup)
-    wx = used_weather(weather, lookup)
+    small = lookup_is_small(lookup)
+    out = attach_stations(prune_flights(uncancelled(flights)), lookup, small)
+    wx = used_weather(weather, lookup, small)
     for end in ENDS:
         out = attach_weather(out, wx, end)
     out = out.withColumn("DATE", F.col("FL_DATE"))
