@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 
 from aerowx.schemas import LOOKUP_COLUMNS
 
+# Part-file folders get no _SUCCESS marker, which tools that merge or
+# concatenate the parts would otherwise read as data.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
     """CSV with a header in at most ``max_files`` part files, replacing earlier output.
@@ -21,7 +25,7 @@ def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
     work upstream of the write keeps all of its tasks.
     """
     (df.repartition(max_files).write.mode("overwrite")
-     .option("header", True)
+     .options(**_NO_MARKER).option("header", True)
      .csv(path))
     return path
 
@@ -29,7 +33,7 @@ def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
 def write_lookup(lookup: DataFrame, path: str) -> str:
     """The airport-station lookup as one CSV file with a header, in catalog order."""
     ordered = lookup.orderBy("line_no").select(*LOOKUP_COLUMNS)
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    ordered.coalesce(1).write.mode("overwrite").options(**_NO_MARKER).option("header", True).csv(path)
     return path
 
 
@@ -47,7 +51,7 @@ def libsvm_lines(labeled: DataFrame) -> DataFrame:
 
 def write_libsvm(labeled: DataFrame, path: str) -> str:
     """``label, features`` rows as LIBSVM text (zero values omitted), replacing earlier output."""
-    libsvm_lines(labeled).write.mode("overwrite").text(path)
+    libsvm_lines(labeled).write.mode("overwrite").options(**_NO_MARKER).text(path)
     return path
 
 
@@ -58,7 +62,7 @@ def merge_csv_parts(spark: SparkSession, src: str, dst: str) -> str:
     """
     from aerowx.sources.csv import read_csv_parts
     parts = read_csv_parts(spark, src)
-    parts.coalesce(1).write.mode("overwrite").option("header", True).csv(dst)
+    parts.coalesce(1).write.mode("overwrite").options(**_NO_MARKER).option("header", True).csv(dst)
     return dst
 
 
@@ -89,5 +93,5 @@ def concatenate_text(spark: SparkSession, src: str, dst: str, max_files: int = 1
     (lines.repartition(max_files, "_file")
      .sortWithinPartitions("_file", "_block", "_pos")
      .select("value")
-     .write.mode("overwrite").text(dst))
+     .write.mode("overwrite").options(**_NO_MARKER).text(dst))
     return dst
