@@ -23,14 +23,15 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aerowx.schemas import ENRICHED_SCHEMA, FLIGHT_SCHEMA, WEATHER_SCHEMA
+from aerowx.schemas import ENRICHED_SCHEMA, FLIGHT_FILE_HEADER, FLIGHT_SCHEMA, WEATHER_SCHEMA
 
 
-def _table(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+def _table(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
+           header_names: list[str] | None = None) -> DataFrame:
     from aerowx.sources.csv import read_csv_tree
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return read_csv_tree(spark, path, schema)
+    return read_csv_tree(spark, path, schema, header_names=header_names)
 
 
 def _lookup(args, spark):
@@ -66,7 +67,8 @@ def _weather_with_files(spark, path, fmt):
 def _enrich(args, spark):
     from aerowx.plans.enrichment import enrich_job
     weather = _table(spark, args.weather, WEATHER_SCHEMA, args.format)
-    flights = _table(spark, args.flights, FLIGHT_SCHEMA, args.format)
+    names = FLIGHT_FILE_HEADER if args.delivered_header else None
+    flights = _table(spark, args.flights, FLIGHT_SCHEMA, args.format, names)
     out = enrich_job(spark, args.lookup, weather, flights, output=args.output)
     return {"rows": out.count()} if args.output else {"rows": out.count(), "stored": False}
 
@@ -136,6 +138,8 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--flights", required=True)
     s.add_argument("--output")
     s.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    s.add_argument("--delivered-header", action="store_true",
+                   help="flight files name their last, empty column 'Unnamed: 27'")
     s.set_defaults(run=_enrich)
 
     s = sub.add_parser("strip", help="reduce enriched flights to the label and weather measures")

@@ -59,6 +59,9 @@ FLIGHT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("LATE_AIRCRAFT_DELAY", _D), ("unnamed_27", _S),
 ]])
 
+# Column names in the header of delivered monthly flight files, in schema order.
+FLIGHT_FILE_HEADER = [f.name for f in FLIGHT_SCHEMA.fields][:-1] + ["Unnamed: 27"]
+
 # Daily station summaries as delivered in per-station yearly files.
 WEATHER_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("STATION", _S), ("DATE", T.DateType()), ("LATITUDE", _D), ("LONGITUDE", _D), ("ELEVATION", _D),

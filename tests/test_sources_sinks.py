@@ -136,3 +136,13 @@ def test_union_all_by_position_and_name(spark):
     c = spark.createDataFrame([(1, "x")], "k int, t string")
     assert union_all([a, c]).columns == ["n", "s"] and union_all([a, c]).count() == 2
     assert sorted(tuple(r) for r in union_all([a, b], by_name=True).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_csv_tree_with_delivered_header_names(spark, tmp_dir):
+    schema = T.StructType([T.StructField("d", T.DateType()), T.StructField("x", T.DoubleType()),
+                           T.StructField("extra", T.StringType())])
+    _write(f"{tmp_dir}/t/a.csv", "d,x,Unnamed: 2\n2017-01-01,1.5,\n2017-01-02,2.5,\nd,x,Unnamed: 2\n")
+    df = read_csv_tree(spark, f"{tmp_dir}/t", schema, header_names=["d", "x", "Unnamed: 2"])
+    assert sorted(r["x"] for r in df.collect()) == [1.5, 2.5]
+    with pytest.raises(Exception):
+        read_csv_tree(spark, f"{tmp_dir}/t", schema).count()
