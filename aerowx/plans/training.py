@@ -8,6 +8,7 @@ rows in the same partitions and seeded forests are reproducible.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -250,16 +251,19 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_grid_point(p: Prepared) -> tuple[dict, float | None]:
     """The grid point of least held-out RMSE over the three one-at-a-time sweeps.
 
-    Ties go to the smaller value, then to the earlier sweep (depth, bins, trees).
+    Ties go to the smaller parameter value, then to the earlier sweep
+    (depth, bins, trees).
     """
-    best, best_rmse = None, None
-    for param, grid in (("max_depth", rf.DEPTH_GRID), ("max_bins", rf.BINS_GRID),
-                        ("num_trees", rf.TREES_GRID)):
+    points = []
+    sweeps = (("max_depth", rf.DEPTH_GRID), ("max_bins", rf.BINS_GRID), ("num_trees", rf.TREES_GRID))
+    for order, (param, grid) in enumerate(sweeps):
         for value, rmse, _ in rf.sweep(p.train, p.test, p.indexer, param, grid):
-            if rmse is not None and (best_rmse is None or rmse < best_rmse):
-                best, best_rmse = {param: value}, rmse
-    params = {**rf.DEFAULTS, **(best or {})}
-    return params, best_rmse
+            if rmse is not None and math.isfinite(rmse):
+                points.append((rmse, value, order, param))
+    if not points:
+        return dict(rf.DEFAULTS), None
+    rmse, value, _, param = min(points)
+    return {**rf.DEFAULTS, param: value}, rmse
 
 
 def select_best_forest(spark: SparkSession, data_dir: str) -> DataFrame:
