@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.models.features import complete_rows
 from aerowx.operators import enrich as ops
+from aerowx.sources.csv import parse_lines
 from aerowx.schemas import FEATURES, FLIGHT_SCHEMA
 
 FLIGHT_FILE_SCHEMA = T.StructType(FLIGHT_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
@@ -26,12 +27,19 @@ FLIGHT_FILE_SCHEMA = T.StructType(FLIGHT_SCHEMA.fields + [T.StructField("source_
 
 def flight_file_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Flight records from files arriving in ``landing`` (Parquet, or CSV with a header)."""
+    """Flight records from files arriving in ``landing``.
+
+    Parquet files carry ``source_file`` as a column; CSV files (one header
+    each, columns in schema order) are parsed line by line like the batch
+    readers, and ``source_file`` is the file a line came from.
+    """
     reader = spark.readStream.schema(FLIGHT_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "DROPMALFORMED")
+        lines = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger or 1000)
+                 .text(landing).select("value", F.col("_metadata.file_path").alias("source_file")))
+        return parse_lines(lines, FLIGHT_SCHEMA, keep=("source_file",))
     return reader.format(fmt).load(landing)
 
 

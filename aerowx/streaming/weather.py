@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from aerowx.plans.weather_files import select_by_stem
+from aerowx.sources.csv import parse_lines
 from aerowx.schemas import WEATHER_SCHEMA
 
 WEATHER_FILE_SCHEMA = T.StructType(WEATHER_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
@@ -19,7 +21,9 @@ def weather_file_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "DROPMALFORMED")
+        lines = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger or 1000)
+                 .text(landing).select("value", F.col("_metadata.file_path").alias("source_file")))
+        return parse_lines(lines, WEATHER_SCHEMA, keep=("source_file",))
     return reader.format(fmt).load(landing)
 
 

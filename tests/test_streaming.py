@@ -83,3 +83,17 @@ def test_weather_extract_stream_keeps_used_files(spark, tmp_dir):
         start_weather_extract_stream(weather_file_stream(spark, landing), keys, out, ckpt).awaitTermination()
     got = sorted(r["source_file"] for r in spark.read.parquet(out).collect())
     assert got == sorted(f"gsod/{y}/{n}" for y in (2017, 2018) for n in ("123.csv", "123.csv.gz"))
+
+
+def test_enrich_stream_from_csv_files(spark, tmp_dir):
+    flights, (lookup, weather) = _flights(spark), _dims(spark)
+    landing, out, ckpt = f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    csv_cols = [f.name for f in FLIGHT_SCHEMA.fields]
+    for wave in (0, 1):
+        part = F.pmod(F.xxhash64("source_file"), F.lit(2)) == wave
+        flights.where(part).select(*csv_cols).coalesce(1).write.mode("append").option("header", True).csv(landing)
+        fs.start_enrich_stream(fs.flight_file_stream(spark, landing, fmt="csv"), lookup, weather,
+                               out, ckpt).awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = ops.enrich(flights, lookup, weather)
+    assert _multiset(streamed) == _multiset(batch.select(*streamed.columns))
