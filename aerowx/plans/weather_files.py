@@ -18,6 +18,9 @@ from aerowx.session import job_folder
 from aerowx.sinks.files import compact_rows
 from aerowx.sources import tables
 
+# Rows of one station written by a single task of the extraction.
+ROWS_PER_STATION_TASK = 1_000_000
+
 
 def with_stem(weather: DataFrame) -> DataFrame:
     """Weather rows with ``stem``: their file name up to its first dot (null without a dot)."""
@@ -59,11 +62,15 @@ def extract_station_weather(weather: DataFrame, lookup: DataFrame, output: str)
     Every kept row stays, from every folder and year; files that share a
     name never overwrite each other because rows, not files, are stored.
     """
-    kept = select_by_stem(weather, used_station_keys(lookup))
-    # Clustering by station and delivering file keeps each station's folder
-    # to a few files while a station with very many rows spreads over tasks.
-    (kept.withColumnRenamed("stem", "station_key")
-     .repartition("station_key", "source_file")
+    kept = select_by_stem(weather, used_station_keys(lookup)).withColumnRenamed("stem", "station_key")
+    # One task (and file) per station, except that a station with more than
+    # ROWS_PER_STATION_TASK rows is split over several, so a station holding
+    # a large share of the archive does not rest on one task.
+    parts = (kept.groupBy("station_key").count()
+             .select("station_key", F.ceil(F.col("count") / ROWS_PER_STATION_TASK).alias("_parts")))
+    salted = (kept.join(broadcast_if_small(parts, LOOKUP_BROADCAST_ROWS), "station_key")
+              .withColumn("_salt", F.pmod(F.xxhash64("source_file", "DATE"), F.col("_parts"))))
+    (salted.repartition("station_key", "_salt").drop("_parts", "_salt")
      .write.mode("overwrite").partitionBy("station_key").parquet(output))
     return weather.sparkSession.read.parquet(output).select(*weather.columns)
 
