@@ -26,7 +26,13 @@ def test_extraction_keeps_rows_and_splits_heavy_station(spark, tmp_dir, monkeypa
     monkeypatch.setattr(weather_files, "ROWS_PER_STATION_TASK", 50)
     wx = _weather(spark)
     lookup = spark.createDataFrame([("A1", "HOT"), ("A2", "COLD"), ("A3", "HOT")], "airport string, station string")
-    out = weather_files.extract_station_weather(wx, lookup, f"{tmp_dir}/ex")
+    # Small test data would otherwise be coalesced into one task by adaptive execution.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        out = weather_files.extract_station_weather(wx, lookup, f"{tmp_dir}/ex")
+    finally:
+        spark.conf.set(key, "true")
     want = Counter(tuple(r) for r in wx.where("STATION != 'UNUSED'").collect())
     assert Counter(tuple(r) for r in out.collect()) == want
     assert len(glob.glob(f"{tmp_dir}/ex/station_key=HOT/*.parquet")) > 1
