@@ -46,7 +46,8 @@ def _cells(s: float):
 
 def _airport_partitions(spark, airport_count: int) -> int:
     """Enough partitions for the rounds' airport side, but no empty ones for a small catalog."""
-    return max(1, min(spark.sparkContext.defaultParallelism * 4, -(-airport_count // AIRPORTS_PER_TASK)))
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(ceiling, -(-airport_count // AIRPORTS_PER_TASK)))
 
 
 def _start_chord(station_count: int) -> float:

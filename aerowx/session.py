@@ -51,15 +51,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     a cluster session without one is an error, because a machine-local
     folder would not survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        configured = tempfile.mkdtemp(prefix="aerowx-")
+    if configured:
+        if sc is not None:
+            sc.setCheckpointDir(configured)
+            return sc.getCheckpointDir()
+        return configured
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+    configured = tempfile.mkdtemp(prefix="aerowx-")
+    if sc is None:
+        return configured
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
