@@ -50,6 +50,7 @@ def to_finite_double(text: Column) -> Column:
 
 
 def space_count(line: Column) -> Column:
+    """Number of space characters in a line."""
     return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
 
 

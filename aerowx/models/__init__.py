@@ -1,0 +1 @@
+"""Feature rows, the hold-out split and the weather-delay forest."""

@@ -1,0 +1 @@
+"""DataFrame operators: nearest-station matching, enrichment joins and cleaning, unions."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving flight and weather files."""
