@@ -33,14 +33,12 @@ def test_extract_reads_weather_files_by_name(spark, small_dir, tmp_dir):
     airports = _raw_text(tables.airport_catalog(spark, small_dir), f"{tmp_dir}/airports.csv")
     main(["lookup", "--stations", stations, "--airports", airports, "--output", f"{tmp_dir}/lk"])
     wx = tables.weather_daily(spark, small_dir)
-    one = wx.where(F.col("STATION") == wx.select(F.min("STATION")).first()[0]).drop("source_file")
     used = catalog.read_lookup(spark, f"{tmp_dir}/lk").select("station").first()[0]
     target = wx.where(F.col("STATION") == used).drop("source_file")
-    target.coalesce(1).write.option("header", True).csv(f"{tmp_dir}/gsod_tmp_a")
-    one.coalesce(1).write.option("header", True).csv(f"{tmp_dir}/gsod_tmp_b")
     os.makedirs(f"{tmp_dir}/gsod/2018", exist_ok=True)
-    os.rename(glob.glob(f"{tmp_dir}/gsod_tmp_a/part-*.csv")[0], f"{tmp_dir}/gsod/2018/{used}.csv")
-    os.rename(glob.glob(f"{tmp_dir}/gsod_tmp_b/part-*.csv")[0], f"{tmp_dir}/gsod/2018/{used}")
+    frame = target.toPandas()
+    frame.to_csv(f"{tmp_dir}/gsod/2018/{used}.csv", index=False)
+    frame.to_csv(f"{tmp_dir}/gsod/2018/{used}", index=False)
     main(["extract", "--weather", f"{tmp_dir}/gsod", "--lookup", f"{tmp_dir}/lk", "--output", f"{tmp_dir}/ex"])
     out = spark.read.parquet(f"{tmp_dir}/ex")
     assert out.count() == target.count()
