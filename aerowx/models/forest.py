@@ -51,6 +51,14 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows)
 
 
+def preview(predictions: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """``prediction, label, features`` of at most ``n`` rows; ordered first when ``order_by`` is given."""
+    rows = predictions.select("prediction", "label", "features")
+    if order_by:
+        rows = rows.orderBy(*order_by)
+    return rows.limit(n)
+
+
 def rmse_frame(predictions: DataFrame) -> DataFrame:
     """One row: ``n`` and ``rmse = sqrt(mean((prediction - label)^2))`` (null when n = 0)."""
     sq = F.pow(F.col("prediction") - F.col("label"), 2)

@@ -62,10 +62,21 @@ def sentinel_columns(prefixes=ENDS) -> list[str]:
     return [f"{p}_{m}" for p in prefixes for m in measures_with_sentinel()]
 
 
-def lookup_for(lookup: DataFrame, end: str) -> DataFrame:
-    """The lookup renamed for one end of a flight: ``<END>_STATION`` and ``<END>_STATION_DIST``."""
+# Lookup coordinate columns and their names for one end of a flight.
+COORDINATE_ROLES = {"a_lat": "AIRPORT_LAT", "a_lon": "AIRPORT_LONG", "s_lat": "STATION_LAT",
+                    "s_lon": "STATION_LONG"}
+
+
+def lookup_for(lookup: DataFrame, end: str, keep_coordinates: bool = False) -> DataFrame:
+    """The lookup renamed for one end of a flight: ``<END>_STATION`` and ``<END>_STATION_DIST``.
+
+    With ``keep_coordinates`` the airport and station positions come along as
+    ``<END>_AIRPORT_LAT``, ``<END>_AIRPORT_LONG``, ``<END>_STATION_LAT`` and
+    ``<END>_STATION_LONG``.
+    """
+    coords = [F.col(c).alias(f"{end}_{role}") for c, role in COORDINATE_ROLES.items()] if keep_coordinates else []
     return lookup.select(F.col("airport").alias(end), F.col("station").alias(f"{end}_STATION"),
-                         F.col("station_dist").alias(f"{end}_STATION_DIST"))
+                         F.col("station_dist").alias(f"{end}_STATION_DIST"), *coords)
 
 
 def weather_for(weather: DataFrame, end: str) -> DataFrame:
@@ -79,19 +90,21 @@ def lookup_is_small(lookup: DataFrame) -> bool:
     return lookup.limit(LOOKUP_BROADCAST_ROWS + 1).count() <= LOOKUP_BROADCAST_ROWS
 
 
-def attach_stations(flights: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
+def attach_stations(flights: DataFrame, lookup: DataFrame, small: bool | None = None,
+                    keep_coordinates: bool = False) -> DataFrame:
     """Inner-join every lookup row for ORIGIN and for DEST (exact codes); repeats multiply.
 
     ``small`` is the outcome of ``lookup_is_small`` when the caller has it.
     """
-    lk = lookup.select("airport", "station", "station_dist")
+    cols = ["airport", "station", "station_dist"] + (list(COORDINATE_ROLES) if keep_coordinates else [])
+    lk = lookup.select(*cols)
     if small is None:
         small = lookup_is_small(lookup)
     if small:
         lk = F.broadcast(lk)
     out = flights
     for end in ENDS:
-        out = out.join(lookup_for(lk, end), end, "inner")
+        out = out.join(lookup_for(lk, end, keep_coordinates), end, "inner")
     return out
 
 
@@ -129,23 +142,27 @@ def flights_with_origin_weather(flights: DataFrame, lookup: DataFrame, weather:
                       *[f"ORIGIN_{m}" for m in MEASURES])
 
 
-def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFrame:
+def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
+           keep_coordinates: bool = False) -> DataFrame:
     """The enriched flight table: 38 columns, one row per matching combination.
 
     Uncancelled flights get the lookup at both ends and the day's weather at
     both stations; a flight missing any match gives no row, and repeated
     flights, codes and station-days multiply rows. The delay causes are
     cleaned (null and NaN to 0) and the 999.9 code is cleared in every
-    measure but mean temperature. ``DATE`` is the flight date.
+    measure but mean temperature. ``DATE`` is the flight date. With
+    ``keep_coordinates`` both ends' airport and station positions follow the
+    38 columns.
     """
     small = lookup_is_small(lookup)
-    out = attach_stations(prune_flights(uncancelled(flights)), lookup, small)
+    out = attach_stations(prune_flights(uncancelled(flights)), lookup, small, keep_coordinates)
     wx = used_weather(weather, lookup, small)
     for end in ENDS:
         out = attach_weather(out, wx, end)
     out = out.withColumn("DATE", F.col("FL_DATE"))
     out = replace_sentinels(clean_causes(out), sentinel_columns())
-    return out.select(*ENRICHED_COLUMNS)
+    coords = [f"{end}_{role}" for end in ENDS for role in COORDINATE_ROLES.values()] if keep_coordinates else []
+    return out.select(*ENRICHED_COLUMNS, *coords)
 
 
 def training_table(enriched: DataFrame, end: str = "both") -> DataFrame:

@@ -173,7 +173,7 @@ def forest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few held-out predictions beside their labels (a preview; the limit is the feature)."""
     p, model = _trained(spark, data_dir)
-    return model.transform(p.test).select("prediction", "label", "features").limit(PREVIEW_ROWS)
+    return rf.preview(model.transform(p.test), PREVIEW_ROWS)
 
 
 def _sweep(spark: SparkSession, data_dir: str, param: str, grid: list[int]) -> DataFrame:

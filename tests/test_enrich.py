@@ -84,3 +84,14 @@ def test_enrich_plan_broadcasts_dimensions(spark):
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_enrich_can_keep_coordinates(spark):
+    flights, lookup, weather = _tables(spark)
+    lookup = lookup.selectExpr("*", "1.0 AS a_lat", "2.0 AS a_lon", "3.0 AS s_lat", "4.0 AS s_lon")
+    out = ops.enrich(flights, lookup, weather, keep_coordinates=True)
+    assert out.columns[:38] == ENRICHED_COLUMNS
+    assert out.columns[38:] == ["ORIGIN_AIRPORT_LAT", "ORIGIN_AIRPORT_LONG", "ORIGIN_STATION_LAT",
+                                "ORIGIN_STATION_LONG", "DEST_AIRPORT_LAT", "DEST_AIRPORT_LONG",
+                                "DEST_STATION_LAT", "DEST_STATION_LONG"]
+    assert out.count() == ops.enrich(flights, lookup, weather).count()
