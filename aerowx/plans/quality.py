@@ -54,8 +54,8 @@ def late_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     fl = tables.flights(spark, data_dir)
     name = file_name(F.col("source_file"))
     ym = r"([0-9]{4})-([0-9]{2})"
-    file_month = (F.regexp_extract(name, ym, 1).cast("int") * 12
-                  + F.regexp_extract(name, ym, 2).cast("int"))
+    file_month = (F.regexp_extract(name, ym, 1).try_cast("int") * 12
+                  + F.regexp_extract(name, ym, 2).try_cast("int"))
     months_late = file_month - (F.year("FL_DATE") * 12 + F.month("FL_DATE"))
     return (fl.where(name.rlike(ym))
             .select("FL_DATE", "ORIGIN", "DEST", "source_file", months_late.cast("int").alias("months_late"))
@@ -66,7 +66,7 @@ def late_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather rows filed under a year folder other than their date's year."""
     wx = tables.weather_daily(spark, data_dir)
     year_dir = r"(^|/)([0-9]{4})(/|$)"
-    file_year = F.regexp_extract("source_file", year_dir, 2).cast("int")
+    file_year = F.regexp_extract("source_file", year_dir, 2).try_cast("int")
     return (wx.where(F.col("source_file").rlike(year_dir))
             .select("STATION", "DATE", "source_file", file_year.alias("file_year"))
             .where(F.col("file_year") != F.year("DATE")))
