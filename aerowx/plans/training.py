@@ -289,3 +289,21 @@ def reproduce_optimal_runs(spark: SparkSession, data_dir: str, runs: int = 10) -
                     ev.rmse, ev.seconds))
     return _frame(spark, out, "run int, seed bigint, max_depth int, max_bins int, num_trees int, "
                               "rmse double, seconds double")
+
+
+def forest_error_by_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the default forest by precipitation class at the origin.
+
+    Shows where the forest errs: the class comes from the origin
+    precipitation slot of each held-out row, and the per-class squared
+    errors add up to the overall held-out RMSE.
+    """
+    from pyspark.ml.functions import vector_to_array
+    from aerowx.plans.reports import precipitation_bucket
+    p, model = _trained(spark, data_dir)
+    scored = model.transform(p.test).withColumn(
+        "bucket", precipitation_bucket(vector_to_array("features")[ORIGIN_PRCP_SLOT]))
+    sq = F.pow(F.col("prediction") - F.col("label"), 2)
+    return scored.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(sq)).alias("rmse"),
+        F.avg("label").alias("mean_label"), F.avg("prediction").alias("mean_prediction"))

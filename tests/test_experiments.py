@@ -59,3 +59,11 @@ def test_best_point_is_least_of_its_grids(spark, small_dir):
                                        ("num_trees", rf.TREES_GRID))
               for _, rmse, _ in rf.sweep(p.train, p.test, p.indexer, param, grid)]
     assert best == min(points)
+
+
+def test_error_by_precipitation_recombines(spark, small_dir):
+    parts = training.forest_error_by_precipitation(spark, small_dir).collect()
+    overall = training.forest_rmse(spark, small_dir).first()
+    assert sum(r["test_rows"] for r in parts) == overall["n"]
+    combined = math.sqrt(sum(r["test_rows"] * r["rmse"] ** 2 for r in parts) / overall["n"])
+    assert combined == pytest.approx(overall["rmse"], rel=1e-9)
