@@ -146,3 +146,10 @@ def test_csv_tree_with_delivered_header_names(spark, tmp_dir):
     assert sorted(r["x"] for r in df.collect()) == [1.5, 2.5]
     with pytest.raises(Exception):
         read_csv_tree(spark, f"{tmp_dir}/t", schema).count()
+
+
+def test_csv_tree_of_empty_folder_is_an_error(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/empty/2017", exist_ok=True)
+    schema = T.StructType([T.StructField("x", T.DoubleType())])
+    with pytest.raises(Exception, match="no CSV files|Path does not exist|UNABLE_TO_INFER"):
+        read_csv_tree(spark, f"{tmp_dir}/empty", schema)
