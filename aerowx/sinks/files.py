@@ -31,9 +31,13 @@ def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
 
 
 def write_lookup(lookup: DataFrame, path: str) -> str:
-    """The airport-station lookup as one CSV file with a header, in catalog order."""
-    ordered = lookup.orderBy("line_no").select(*LOOKUP_COLUMNS)
-    ordered.coalesce(1).write.mode("overwrite").options(**_NO_MARKER).option("header", True).csv(path)
+    """The airport-station lookup as one CSV file with a header, in catalog order.
+
+    The lookup has one row per catalogued airport, so one task sorts and
+    writes it.
+    """
+    ordered = lookup.repartition(1).sortWithinPartitions("line_no").select(*LOOKUP_COLUMNS)
+    ordered.write.mode("overwrite").options(**_NO_MARKER).option("header", True).csv(path)
     return path
 
 

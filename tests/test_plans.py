@@ -53,3 +53,15 @@ def test_stored_lookup_reads_back_without_python(spark, small_dir, tmp_dir):
                                           tables.airport_catalog(spark, small_dir), path)
     assert counts["matches"] == stored.count()
     _no_python(_plan(stored))
+
+
+def test_stored_lookup_is_one_file_in_catalog_order(spark, small_dir, tmp_dir):
+    import glob
+    path = os.path.join(tmp_dir, "lookup_order")
+    catalog.build_lookup(tables.station_catalog(spark, small_dir), tables.airport_catalog(spark, small_dir), path)
+    files = glob.glob(f"{path}/part-*.csv")
+    assert len(files) == 1
+    lines = open(files[0], encoding="utf-8").read().splitlines()
+    assert lines[0] == "airport,a_lat,a_lon,station,s_lat,s_lon,station_dist"
+    expected = [r["airport"] for r in catalog.nearest_station_per_airport(spark, small_dir).orderBy("line_no").collect()]
+    assert [line.split(",")[0] for line in lines[1:]] == expected
