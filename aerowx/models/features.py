@@ -70,14 +70,18 @@ def holdout_split(rows: DataFrame, seed: int = DEFAULT_SEED, test_fraction: floa
     u = F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
     counted = counted.select(*cols, "_c", h.alias("_h"),
                              F.floor(F.col("_c") * test_fraction + u).alias("_t"))
-    blocks = counted.select(
+    # Rows with up to a block of copies are re-emitted where they were counted;
+    # only heavier rows are cut into blocks that a shuffle spreads over tasks.
+    light = counted.where(F.col("_c") <= _COPIES_PER_BLOCK).select(
+        *cols, "_h", "_t", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)).alias("_i"))
+    blocks = counted.where(F.col("_c") > _COPIES_PER_BLOCK).select(
         *cols, "_c", "_h", "_t",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / _COPIES_PER_BLOCK))).alias("_b"))
-    blocks = blocks.repartition("_h", "_b")
     first = F.col("_b") * _COPIES_PER_BLOCK
     last = F.least(F.col("_c"), first + _COPIES_PER_BLOCK) - 1
-    copies = blocks.select(*cols, "_h", "_t", F.explode(F.sequence(first, last)).alias("_i"))
-    return (copies.sortWithinPartitions("_h", "_i")
+    heavy = blocks.repartition("_h", "_b").select(
+        *cols, "_h", "_t", F.explode(F.sequence(first, last)).alias("_i"))
+    return (light.unionByName(heavy).sortWithinPartitions("_h", "_i")
             .select(*cols, (F.col("_i") < F.col("_t")).alias("test")))
 
 

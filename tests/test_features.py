@@ -70,3 +70,15 @@ def test_rmse_example(spark):
     assert r["n"] == 3 and r["rmse"] == pytest.approx(math.sqrt(4 / 3), abs=1e-6)
     empty = rmse_frame(df.where("false")).first()
     assert empty["n"] == 0 and empty["rmse"] is None
+
+
+def test_split_of_rows_heavier_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(feats, "_COPIES_PER_BLOCK", 100)
+    rows = _rows(spark, 300, copies_of_first=2500)
+    split = feats.holdout_split(rows, seed=3)
+    assert _multiset(split.drop("test")) == _multiset(rows)
+    copies = split.where(F.col("features") == F.array(*[F.lit(7.0)] * 3))
+    assert 240 <= copies.where("test").count() <= 260
+    split.collect()
+    final_plan = split._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan
