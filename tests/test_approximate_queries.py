@@ -40,3 +40,27 @@ def test_sample_statistics_within_bounds(spark, small_dir):
     big_n = full["n"]
     assert abs(a["n"] - big_n * f) <= 4 * math.sqrt(big_n * f * (1 - f))
     assert abs(a["mean"] - full["m"]) <= 4 * full["s"] / math.sqrt(a["n"])
+
+
+def test_approximate_matching_within_bound_on_tables(spark, small_dir):
+    import duckdb
+    from aerowx.plans import catalog
+    from aerowx.plans.result_sql import NEAREST_STATION_SQL
+    con = duckdb.connect()
+    for t in ["airport_catalog", "station_catalog"]:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
+    exact = {r[0]: r[8] for r in con.sql(NEAREST_STATION_SQL).fetchall()}
+    eps, floor_km = 0.01, 1.0
+    got = catalog.approx_nearest_station(spark, small_dir, eps=eps, floor_km=floor_km).collect()
+    assert {r["line_no"] for r in got} == set(exact)
+    stations = {r["station_ord"]: (r["s_lat"], r["s_lon"]) for r in catalog.stations(spark, small_dir).collect()}
+    airports = {r["line_no"]: (r["a_lat"], r["a_lon"]) for r in catalog.airports(spark, small_dir).collect()}
+    for r in got:
+        la, lo = airports[r["line_no"]]
+        s_la, s_lo = stations[r["station_ord"]]
+        p1, p2 = math.radians(la), math.radians(s_la)
+        a = (math.sin(math.radians(s_la - la) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(s_lo - lo) / 2) ** 2)
+        true_km = 6371.0 * 2 * math.atan2(math.sqrt(min(a, 1.0)), math.sqrt(1 - min(a, 1.0)))
+        assert abs(r["station_dist"] - true_km) <= 1e-9 * max(1.0, true_km)
+        assert r["station_dist"] <= (1 + eps) * exact[r["line_no"]] + floor_km + 1e-9
