@@ -59,8 +59,9 @@ def holdout_split(rows: DataFrame, seed: int = DEFAULT_SEED, test_fraction: floa
     the test part, ``u`` being a uniform number hashed from the seed and the
     row. Every copy comes back exactly once, a single row is held out with
     probability ``fraction``, and many copies of one row are split in that
-    proportion instead of landing on one side together. Copies are emitted in
-    blocks spread over tasks, so a heavily repeated row never rests on one
+    proportion instead of landing on one side together. Copies are re-emitted
+    where the row was counted; a row with more copies than a block is cut
+    into blocks that a shuffle spreads over tasks, so it never rests on one
     task. The order within partitions is fixed too, so a seeded model
     trained on the result is reproducible.
     """
