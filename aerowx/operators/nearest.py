@@ -68,8 +68,11 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
     ap = _with_vector(airports, "a_lat", "a_lon").select(
         "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
 
-    n_stations = st.count()
-    n_remaining = ap.count()
+    # One job counts both sides and fills both caches.
+    sizes = (st.select(F.lit(1).alias("_s"), F.lit(0).alias("_a"))
+             .unionByName(ap.select(F.lit(0).alias("_s"), F.lit(1).alias("_a")))
+             .agg(F.sum("_s").alias("s"), F.sum("_a").alias("a")).first())
+    n_stations, n_remaining = int(sizes["s"] or 0), int(sizes["a"] or 0)
     s = start if start is not None else _start_chord(n_stations)
     # Airports are clustered by line_no up front, so the candidate pairs (made
     # next to them by a broadcast of the bounded station side) are reduced to
