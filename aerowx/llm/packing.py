@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm.tokens import WordTokenizer, read_tokenizer
+from aerowx.llm.tokens import read_tokenizer, word_tokenizer
 from aerowx.llm.words import hash_words, split_words, text_slices
 from aerowx.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(shipped.value)
+        encoder = word_tokenizer(shipped.value)
         first_id = TaskContext.get().partitionId() << 32
 
         def documents() -> Iterator[tuple]:
