@@ -146,9 +146,9 @@ def main_lines(lines: list[str], weights: list[int]) -> list[str]:
     The sums surge where they reach ``SURGE_SHARE`` of their peak and dive where
     a whole window is empty. Short lines next to a surge belong to it.
     """
-    sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]
-    if not len(sums) or not sums.max():
+    if not any(weights):
         return []
+    sums = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]
     # Lines of one stretch have no empty window between them.
     empty = np.append(sums[:-WINDOW + 1] == 0, np.zeros(WINDOW - 1, bool))[:len(sums)]
     stretch = np.cumsum(empty)
