@@ -16,7 +16,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
@@ -75,7 +75,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
-def _quarter_counts(column: str) -> F.Column:
+def _quarter_counts(column: str) -> Column:
     """The population counts of a fingerprint's four 16-bit quarters as one number, base 32."""
     quarters = [F.bit_count(F.shiftrightunsigned(column, 16 * i).bitwiseAND(F.lit(0xFFFF))) for i in range(4)]
     return sum((q.cast("int") * 32 ** i for i, q in enumerate(quarters)), F.lit(0))
