@@ -74,8 +74,10 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(text: pa.LargeStringArray) -> Words:
+def split_words(text: pa.LargeStringArray, table: np.ndarray | None = None) -> Words:
+    """The words of each text, with every byte first replaced by its entry in ``table``, if given."""
     data, offsets = text_bytes(text)
+    data = data if table is None else table[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     inside = ~_SEPARATOR[data]
