@@ -64,15 +64,20 @@ def simhash(text: str, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and its text's ``fingerprint`` (signed long); a null text counts as empty."""
+    """``doc_id`` and its text's ``fingerprint`` (signed long); a null text counts as empty.
+
+    ``version``, a hash of the text, tells apart several texts of one id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             bits = np.array([simhash(t, shingle) for t in part.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "fingerprint"])
+                [part.column("doc_id"), part.column("version"), pa.array(bits.view(np.int64))],
+                ["doc_id", "version", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+            .mapInArrow(run, "doc_id long, version long, fingerprint long"))
 
 
 def _quarter_counts(column: str) -> Column:
@@ -153,6 +158,15 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS
     return pairs.select("a", "b").mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """The fingerprints of ``docs`` with ``root``, the least fingerprint of their group."""
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle).checkpoint()
+    distinct = prints.select("fingerprint").distinct()
+    roots = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Each document's ``fingerprint`` and ``component_id``, the least ``doc_id`` of its group.
 
@@ -162,15 +176,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     included; a group in which every id is null has a null ``component_id``.
     Only ``doc_id`` and ``text`` are read.
     """
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle).checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(fingerprint_links(classes.select("fingerprint"), radius))
-    linked = (classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    least = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = _grouped(docs, shingle, radius)
+    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(least, "root").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, all columns unchanged.
+
+    The row with the least ``doc_id`` stays; rows without an id give way to rows
+    with one.
+    """
+    first = (_grouped(docs, shingle, radius).groupBy("root")
+             .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "version")).alias("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version")))
+    stays = (F.xxhash64(docs["text"]) == first["first_version"]) & docs["doc_id"].eqNullSafe(first["first_id"])
+    return docs.join(first, stays, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
