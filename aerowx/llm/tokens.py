@@ -6,6 +6,7 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -37,17 +38,26 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # For words of lower-case letters, which need neither normalizing nor cutting.
+        self._letters = Tokenizer.from_str(definition)
+        self._letters.normalizer = None
+        self._letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._places: dict[bytes, int] = {}
         self._pool = np.zeros(0, np.uint32)
         self._bounds = np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        self._places.update(zip(words, range(len(self._places), len(self._places) + len(words))))
+        groups: tuple[list[str], list[str]] = ([], [])
+        for word in words:
+            text = word.decode()
+            groups[text.isalpha() and text == text.lower() and is_normalized("NFC", text)].append(text)
+        ids = [e.ids for tokenizer, group in zip((self._tokenizer, self._letters), groups)
+               for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+        for text in chain(*groups):
+            self._places[text.encode()] = len(self._places)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
         self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(sizes)])
