@@ -23,7 +23,7 @@ from aerowx.sources.tables import read_table
 KINDS = ("assign", "access", "hex", "tagged")
 MASK = "[SECRET]"
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_WINDOWS = 20_000
+SAMPLE_WINDOWS = 8_000
 REACH = 5
 
 _NAMES = "password|passwd|secret|token|api_?key"
