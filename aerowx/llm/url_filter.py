@@ -170,8 +170,9 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
         # Rejecting every bin before i: right are the bad ones below and the good ones from i on.
         right = (histogram.bad.cumsum().shift(fill_value=0) / histogram.bad.sum()
                  + 1 - histogram.good.cumsum().shift(fill_value=0) / histogram.good.sum())
-        best = right[right == right.max()].index
-        model.threshold = float((histogram.bin[best[0]] - 0.5) * SCORE_STEP)
+        best = int(right.argmax())
+        # Halfway between the highest rejected and the lowest accepted score.
+        model.threshold = float(histogram.bin[max(best - 1, 0):best + 1].mean() * SCORE_STEP)
     return model
 
 
