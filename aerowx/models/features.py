@@ -64,8 +64,14 @@ def holdout_split(rows: DataFrame, seed: int = DEFAULT_SEED, test_fraction: floa
     into blocks that a shuffle spreads over tasks, so it never rests on one
     task. The order within partitions is fixed too, so a seeded model
     trained on the result is reproducible.
+
+    With ``key_cols``, rows keep all their columns and those with equal keys
+    stay together on one side.
     """
-    cols = key_cols or rows.columns
+    if key_cols:
+        place = F.pmod(F.xxhash64(F.lit(seed), *key_cols), F.lit(1 << 30)) / float(1 << 30)
+        return rows.withColumn("test", place < test_fraction)
+    cols = rows.columns
     counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     u = F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)

@@ -107,7 +107,16 @@ def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """A saved model, ready for new data.
+
+    A category that training never held gets an extra code instead of ending
+    the job, so it still has a prediction.
+    """
+    model = PipelineModel.load(path)
+    for stage in model.stages:
+        if stage.hasParam("handleInvalid"):
+            stage.set(stage.getParam("handleInvalid"), "keep")
+    return model
 
 
 def model_num_features(model: PipelineModel) -> int:

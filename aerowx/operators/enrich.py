@@ -12,9 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerowx.operators.joins import (
-    LOOKUP_BROADCAST_ROWS, WEATHER_BROADCAST_ROWS, broadcast_if_small,
-)
+from aerowx.operators.joins import broadcast_if_small, fits_broadcast
 from aerowx.schemas import CAUSES, ENRICHED_COLUMNS, FLIGHT_KEEP, MEASURES, SENTINEL, SENTINEL_EXEMPT
 
 ENDS = ("ORIGIN", "DEST")
@@ -86,8 +84,8 @@ def weather_for(weather: DataFrame, end: str) -> DataFrame:
 
 
 def lookup_is_small(lookup: DataFrame) -> bool:
-    """Whether the lookup has at most ``LOOKUP_BROADCAST_ROWS`` rows (one bounded count)."""
-    return lookup.limit(LOOKUP_BROADCAST_ROWS + 1).count() <= LOOKUP_BROADCAST_ROWS
+    """Whether the lookup is small enough to broadcast."""
+    return fits_broadcast(lookup)
 
 
 def attach_stations(flights: DataFrame, lookup: DataFrame, small: bool | None = None,
@@ -123,7 +121,7 @@ def used_weather(weather: DataFrame, lookup: DataFrame, small: bool | None = Non
         small = lookup_is_small(lookup)
     stations = lookup.select(F.col("station").alias("STATION")).distinct()
     used = prune_weather(weather).join(F.broadcast(stations) if small else stations, "STATION", "left_semi")
-    return broadcast_if_small(used, WEATHER_BROADCAST_ROWS)
+    return broadcast_if_small(used)
 
 
 def flights_with_stations(flights: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -143,7 +141,7 @@ def flights_with_origin_weather(flights: DataFrame, lookup: DataFrame, weather:
 
 
 def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
-           keep_coordinates: bool = False) -> DataFrame:
+           keep_coordinates: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The enriched flight table: 38 columns, one row per matching combination.
 
     Uncancelled flights get the lookup at both ends and the day's weather at
@@ -152,17 +150,17 @@ def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
     cleaned (null and NaN to 0) and the 999.9 code is cleared in every
     measure but mean temperature. ``DATE`` is the flight date. With
     ``keep_coordinates`` both ends' airport and station positions follow the
-    38 columns.
+    38 columns, and then the flight columns named in ``keep``, as delivered.
     """
     small = lookup_is_small(lookup)
-    out = attach_stations(prune_flights(uncancelled(flights)), lookup, small, keep_coordinates)
+    out = attach_stations(uncancelled(flights).select(*FLIGHT_KEEP, *keep), lookup, small, keep_coordinates)
     wx = used_weather(weather, lookup, small)
     for end in ENDS:
         out = attach_weather(out, wx, end)
     out = out.withColumn("DATE", F.col("FL_DATE"))
     out = replace_sentinels(clean_causes(out), sentinel_columns())
     coords = [f"{end}_{role}" for end in ENDS for role in COORDINATE_ROLES.values()] if keep_coordinates else []
-    return out.select(*ENRICHED_COLUMNS, *coords)
+    return out.select(*ENRICHED_COLUMNS, *coords, *keep)
 
 
 def training_table(enriched: DataFrame, end: str = "both") -> DataFrame:

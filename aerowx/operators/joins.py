@@ -4,20 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Row bounds below which a dimension is shipped to every task instead of
-# shuffling the fact table. The lookup has one row per catalogued airport;
-# weather has at most one row per station-day of the study span.
-LOOKUP_BROADCAST_ROWS = 2_000_000
-WEATHER_BROADCAST_ROWS = 5_000_000
+# Estimated size below which a side is shipped to every task instead of
+# shuffling the fact table.
+BROADCAST_BYTES = 512 * 1024 * 1024
+_TEXT_BYTES = 32
+_OTHER_BYTES = 8
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+def row_bytes(schema: T.StructType) -> int:
+    """A rough size of one row in memory: text columns count 32 bytes, others 8."""
+    return 16 + sum(_TEXT_BYTES if isinstance(f.dataType, T.StringType) else _OTHER_BYTES for f in schema.fields)
 
-    The count is taken on ``df`` itself, so the decision follows the data; a
-    larger side is left to the planner (sort-merge join with adaptive skew
-    splitting).
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is small enough to broadcast: its row count times its row size.
+
+    The count is a plain aggregate, so every task adds up its own rows and no
+    row moves.
+    """
+    return df.count() * row_bytes(df.schema) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint when it fits.
+
+    A larger side is left to the planner (sort-merge join with adaptive skew
+    splitting). The side is computed for the count and again for the join, so
+    store a costly one first.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from aerowx.functions.geo import haversine_km
 from aerowx.operators import nearest as nn
-from aerowx.operators.joins import LOOKUP_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.schemas import LOOKUP_COLUMNS, LOOKUP_SCHEMA
 from aerowx.session import job_folder
 from aerowx.sinks.files import write_lookup
@@ -132,7 +132,7 @@ def airport_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = (tables.flights(spark, data_dir).groupBy("ORIGIN", "DEST")
              .agg(F.max("DISTANCE").alias("reported_miles"), F.count(F.lit(1)).alias("flights")))
-    pos = broadcast_if_small(first_airport_rows(airports(spark, data_dir)), LOOKUP_BROADCAST_ROWS)
+    pos = broadcast_if_small(first_airport_rows(airports(spark, data_dir)))
     o = pos.select(F.col("airport").alias("ORIGIN"), F.col("a_lat").alias("o_lat"),
                    F.col("a_lon").alias("o_lon"))
     d = pos.select(F.col("airport").alias("DEST"), F.col("a_lat").alias("d_lat"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerowx.operators import enrich as ops
-from aerowx.operators.joins import LOOKUP_BROADCAST_ROWS, WEATHER_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.plans import catalog
 from aerowx.schemas import ENRICHED_SCHEMA
 from aerowx.session import job_folder
@@ -137,11 +137,11 @@ def quarantine(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> Dat
     """
     fl = ops.uncancelled(flights).select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN",
                                          "DEST", "source_file")
-    known = broadcast_if_small(lookup.select("airport").distinct(), LOOKUP_BROADCAST_ROWS)
+    known = broadcast_if_small(lookup.select("airport").distinct())
     station_days = weather.select(F.col("STATION").alias("station"), "DATE").distinct()
     covered = (lookup.select("airport", "station").distinct()
                .join(station_days, "station").select("airport", "DATE").distinct())
-    covered = broadcast_if_small(covered, WEATHER_BROADCAST_ROWS)
+    covered = broadcast_if_small(covered)
 
     def flag(df, end, table, on_date, name):
         keys = table.select(F.col("airport").alias(end),

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions.text import file_name
-from aerowx.operators.joins import LOOKUP_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.plans.enrichment import lookup_frame
 from aerowx.schemas import MEASURES
+from aerowx.session import checkpoint_root
 from aerowx.sources import tables
 
 STUDY_START, STUDY_END = "2017-01-01", "2019-12-31"
-# A bound on row hashes seen more than once, below which they are broadcast.
-_DUPLICATE_HASHES_BROADCAST = 5_000_000
 
 
 def repeated_rows(df: DataFrame, *outputs: str) -> DataFrame:
@@ -28,7 +27,9 @@ def repeated_rows(df: DataFrame, *outputs: str) -> DataFrame:
     h = F.xxhash64(*[F.col(c) for c in cols]).alias("_h")
     hashed = df.select("*", h)
     repeated = hashed.groupBy("_h").count().where(F.col("count") > 1).select("_h")
-    candidates = hashed.join(broadcast_if_small(repeated, _DUPLICATE_HASHES_BROADCAST), "_h", "left_semi")
+    checkpoint_root(df.sparkSession)
+    repeated = repeated.checkpoint()  # read twice below: to measure it and to join it
+    candidates = hashed.join(broadcast_if_small(repeated), "_h", "left_semi")
     exact = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     return exact.select(*(outputs or cols), "copies")
 
@@ -94,7 +95,7 @@ def station_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station some airport uses: its airports, days with weather, rows, first and last day."""
     used = (lookup_frame(spark, data_dir).groupBy("station")
             .agg(F.count(F.lit(1)).alias("airports")))
-    used = broadcast_if_small(used, LOOKUP_BROADCAST_ROWS)
+    used = broadcast_if_small(used)
     wx = (tables.weather_daily(spark, data_dir)
           .select(F.col("STATION").alias("station"), "DATE")
           .join(used.select("station"), "station", "left_semi"))

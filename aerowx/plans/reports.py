@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.operators import enrich as ops
-from aerowx.operators.joins import LOOKUP_BROADCAST_ROWS, WEATHER_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.plans.enrichment import enriched_frame, lookup_frame
 from aerowx.schemas import CAUSES
 from aerowx.sources import tables
@@ -123,8 +123,8 @@ def storm_flag_delay_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     wx = tables.weather_daily(spark, data_dir)
     used = lookup_frame(spark, data_dir).select(F.col("station").alias("ORIGIN_STATION")).distinct()
     flags = (wx.select(F.col("STATION").alias("ORIGIN_STATION"), "DATE", "FRSHTT")
-             .join(broadcast_if_small(used, LOOKUP_BROADCAST_ROWS), "ORIGIN_STATION", "left_semi"))
-    joined = e.join(broadcast_if_small(flags, WEATHER_BROADCAST_ROWS), ["ORIGIN_STATION", "DATE"])
+             .join(broadcast_if_small(used), "ORIGIN_STATION", "left_semi"))
+    joined = e.join(broadcast_if_small(flags), ["ORIGIN_STATION", "DATE"])
     return _flag_summary(joined.withColumn("flag", storm_flag(F.col("FRSHTT"))), "flag")
 
 
@@ -143,10 +143,30 @@ def approx_distinct_routes_by_carrier(spark: SparkSession, data_dir: str) -> Dat
         F.approx_count_distinct(F.struct("ORIGIN", "DEST"), rsd=0.01).alias("routes"))
 
 
+# Copies of one label value drawn by a single task.
+COPIES_PER_BLOCK = 1_000_000
+
+
+def sampled_labels(enriched: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """``WEATHER_DELAY`` of rows that are each drawn with probability ``fraction``.
+
+    Rows with one label are alike here, so they are counted and a hash of seed,
+    label and copy number decides on each. The same seed thus draws the same
+    labels however the rows are stored or joined.
+    """
+    counts = enriched.groupBy("WEATHER_DELAY").agg(F.count(F.lit(1)).alias("_c"))
+    blocks = counts.select("*", F.explode(F.expr(f"sequence(0L, (_c - 1) div {COPIES_PER_BLOCK})")).alias("_b"))
+    first = F.col("_b") * COPIES_PER_BLOCK
+    copies = blocks.repartition("WEATHER_DELAY", "_b").select(
+        "WEATHER_DELAY", F.explode(F.sequence(first, F.least("_c", first + COPIES_PER_BLOCK) - 1)).alias("_i"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "WEATHER_DELAY", "_i"), F.lit(1 << 30)) / float(1 << 30)
+    return copies.where(draw < fraction).select("WEATHER_DELAY")
+
+
 def sampled_label_stats(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                         seed: int = 12345) -> DataFrame:
-    """Label statistics from an independent Bernoulli sample of enriched flights."""
-    s = enriched_frame(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Label statistics from an independent sample of enriched flights."""
+    s = sampled_labels(enriched_frame(spark, data_dir), fraction, seed)
     return s.agg(F.count(F.lit(1)).alias("n"), F.avg("WEATHER_DELAY").alias("mean"),
                  F.stddev_samp("WEATHER_DELAY").alias("stddev"))
 

@@ -12,18 +12,19 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorIndexerModel
+from pyspark.ml.feature import VectorAssembler, VectorIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerowx.models import features as feats
 from aerowx.models import forest as rf
-from aerowx.operators.enrich import training_table
-from aerowx.plans.enrichment import enriched_frame
+from aerowx.operators.enrich import enrich, training_table
+from aerowx.plans.enrichment import enriched_frame, lookup_frame
 from aerowx.schemas import FEATURES
 from aerowx.session import job_folder
 from aerowx.sinks.files import write_libsvm
+from aerowx.sources import tables
 from aerowx.sources.libsvm import read_libsvm
 
 NUM_FEATURES = len(FEATURES)
@@ -67,6 +68,13 @@ def prepared(spark: SparkSession, data_dir: str, seed: int = feats.DEFAULT_SEED,
     return prepare(labeled_arrays(spark, data_dir), seed=seed, slots=slots)
 
 
+def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled rows, enriched once and stored for several splits."""
+    path = job_folder(spark, "labeled")
+    labeled_arrays(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
@@ -143,6 +151,27 @@ def score(model_path: str, labeled_path: str, preview: int = SCORE_PREVIEW_ROWS)
     return scored
 
 
+def score_new_flights(flights: DataFrame, lookup: DataFrame, weather: DataFrame, model_path: str) -> DataFrame:
+    """Predicted weather delay of newly delivered flights, by a saved model.
+
+    Flights are enriched as for training; rows with a missing measure have no
+    prediction and are left out. Returns the flight's keys, airports and date
+    with ``prediction``.
+    """
+    keys = ("OP_CARRIER", "OP_CARRIER_FL_NUM", "CRS_DEP_TIME")
+    rows = feats.complete_rows(enrich(flights, lookup, weather, keep=keys))
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    return rf.load_model(model_path).transform(assembled).select(*keys, "ORIGIN", "DEST", "DATE", "prediction")
+
+
+def score_new_flights_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the default forest, then score all delivered flights with the stored model."""
+    model_path = job_folder(spark, "forest-model")
+    train_and_evaluate(feats.to_vectors(labeled_arrays(spark, data_dir)), model_path)
+    return score_new_flights(tables.flights(spark, data_dir), lookup_frame(spark, data_dir),
+                             tables.weather_daily(spark, data_dir), model_path)
+
+
 def score_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the default forest, export the labeled rows and score them with the loaded model."""
     training = training_table(enriched_frame(spark, data_dir), "both")
@@ -211,7 +240,7 @@ def compare_feature_ends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_holdout_runs(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
     """The default forest on ``runs`` fresh splits (one seed each), to show the spread of RMSE."""
-    rows = labeled_arrays(spark, data_dir)
+    rows = stored_rows(spark, data_dir)
     out = []
     for run in range(1, runs + 1):
         seed = feats.DEFAULT_SEED + run
@@ -278,7 +307,7 @@ def select_best_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reproduce_optimal_runs(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
     """The best grid point re-run on ``runs`` fresh splits, to see how repeatable its error is."""
-    rows = labeled_arrays(spark, data_dir)
+    rows = stored_rows(spark, data_dir)
     params, _ = best_grid_point(prepare(rows))
     out = []
     for run in range(1, runs + 1):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.functions.text import file_name, file_stem
-from aerowx.operators.joins import LOOKUP_BROADCAST_ROWS, broadcast_if_small
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.plans.enrichment import lookup_frame
 from aerowx.session import job_folder
 from aerowx.sinks.files import compact_rows
@@ -29,7 +29,7 @@ def with_stem(weather: DataFrame) -> DataFrame:
 
 def select_by_stem(weather: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows whose file stem equals a key exactly (``keys`` has one column, ``stem``)."""
-    return with_stem(weather).join(broadcast_if_small(keys.distinct(), LOOKUP_BROADCAST_ROWS),
+    return with_stem(weather).join(broadcast_if_small(keys.distinct()),
                                    "stem", "left_semi")
 
 
@@ -51,7 +51,7 @@ def weather_files_for_stations(spark: SparkSession, data_dir: str, keys: list[st
 def weather_for_used_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather rows whose STATION some airport is matched to; a semi-join never repeats rows."""
     used = broadcast_if_small(lookup_frame(spark, data_dir).select(F.col("station").alias("STATION"))
-                              .distinct(), LOOKUP_BROADCAST_ROWS)
+                              .distinct())
     return (tables.weather_daily(spark, data_dir).join(used, "STATION", "left_semi")
             .select("STATION", "DATE", "source_file"))
 
@@ -68,7 +68,7 @@ def extract_station_weather(weather: DataFrame, lookup: DataFrame, output: str)
     # a large share of the archive does not rest on one task.
     parts = (kept.groupBy("station_key").count()
              .select("station_key", F.ceil(F.col("count") / ROWS_PER_STATION_TASK).alias("_parts")))
-    salted = (kept.join(broadcast_if_small(parts, LOOKUP_BROADCAST_ROWS), "station_key")
+    salted = (kept.join(broadcast_if_small(parts), "station_key")
               .withColumn("_salt", F.pmod(F.xxhash64("source_file", "DATE"), F.col("_parts"))))
     (salted.repartition("station_key", "_salt").drop("_parts", "_salt")
      .write.mode("overwrite").partitionBy("station_key").parquet(output))
@@ -85,11 +85,12 @@ def compact_weather(weather: DataFrame, output: str, max_files: int = 1) -> Data
     """Rewrite the archive's rows as at most ``max_files`` files.
 
     Rows of one source file stay together and in their delivered order; no
-    row is lost, changed or added.
+    row is lost, changed or added. ``weather`` must be read straight from files,
+    whose order (by name) and rows' places in them give the delivered order.
     """
-    positioned = weather.withColumn("_pos", F.monotonically_increasing_id())
-    compact_rows(positioned, output, "source_file", ["_pos"], max_files=max_files)
-    return weather.sparkSession.read.parquet(output).drop("_pos")
+    placed = weather.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    compact_rows(placed, output, "source_file", ["_file", "_row"], max_files=max_files)
+    return weather.sparkSession.read.parquet(output).drop("_file", "_row")
 
 
 def compact_weather_archive(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:

@@ -16,6 +16,8 @@ from aerowx.schemas import LOOKUP_COLUMNS
 # Part-file folders get no _SUCCESS marker, which tools that merge or
 # concatenate the parts would otherwise read as data.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# Text is written as it is, white space at its ends included.
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
@@ -25,8 +27,7 @@ def write_csv(df: DataFrame, path: str, max_files: int = 8) -> str:
     work upstream of the write keeps all of its tasks.
     """
     (df.repartition(max_files).write.mode("overwrite")
-     .options(**_NO_MARKER).option("header", True)
-     .csv(path))
+     .options(**_NO_MARKER, **_CSV).csv(path))
     return path
 
 
@@ -37,7 +38,7 @@ def write_lookup(lookup: DataFrame, path: str) -> str:
     writes it.
     """
     ordered = lookup.repartition(1).sortWithinPartitions("line_no").select(*LOOKUP_COLUMNS)
-    ordered.write.mode("overwrite").options(**_NO_MARKER).option("header", True).csv(path)
+    ordered.write.mode("overwrite").options(**_NO_MARKER, **_CSV).csv(path)
     return path
 
 
@@ -66,7 +67,7 @@ def merge_csv_parts(spark: SparkSession, src: str, dst: str) -> str:
     """
     from aerowx.sources.csv import read_csv_parts
     parts = read_csv_parts(spark, src)
-    parts.coalesce(1).write.mode("overwrite").options(**_NO_MARKER).option("header", True).csv(dst)
+    parts.coalesce(1).write.mode("overwrite").options(**_NO_MARKER, **_CSV).csv(dst)
     return dst
 
 

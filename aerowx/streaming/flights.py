@@ -21,6 +21,7 @@ from aerowx.models.features import complete_rows
 from aerowx.operators import enrich as ops
 from aerowx.sources.csv import parse_lines
 from aerowx.schemas import FEATURES, FLIGHT_SCHEMA
+from aerowx.session import checkpoint_root
 
 FLIGHT_FILE_SCHEMA = T.StructType(FLIGHT_SCHEMA.fields + [T.StructField("source_file", T.StringType())])
 
@@ -43,6 +44,12 @@ def flight_file_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.format(fmt).load(landing)
 
 
+def _stored_weather(weather: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The weather that the lookup's stations need, stored once so that no batch reads the archive."""
+    checkpoint_root(weather.sparkSession)
+    return ops.used_weather(weather, lookup).checkpoint()
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -51,7 +58,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def start_enrich_stream(flights: DataFrame, lookup: DataFrame, weather: DataFrame, output: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the enriched rows of each micro-batch of ``flights`` to the Parquet table ``output``."""
-    enriched = ops.enrich(flights, lookup, weather)
+    enriched = ops.enrich(flights, lookup, _stored_weather(weather, lookup))
     writer = (enriched.writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
@@ -74,7 +81,7 @@ def start_airport_summary_stream(flights: DataFrame, lookup: DataFrame, weather:
     summary (one row per airport, a bounded table) replaces the stored one,
     so replaying a batch after a failure rewrites the same table.
     """
-    summary = airport_summary(ops.enrich(flights, lookup, weather))
+    summary = airport_summary(ops.enrich(flights, lookup, _stored_weather(weather, lookup)))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         (batch.withColumn("mean_minutes", F.col("total_minutes") / F.col("flights"))
@@ -89,7 +96,7 @@ def start_scoring_stream(flights: DataFrame, lookup: DataFrame, weather: DataFra
                          model: PipelineModel, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Score enriched rows with a saved model as flight files land; append to ``output``."""
-    rows = complete_rows(ops.enrich(flights, lookup, weather))
+    rows = complete_rows(ops.enrich(flights, lookup, _stored_weather(weather, lookup)))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     scored = model.transform(assembled).select("ORIGIN", "DEST", "DATE", "WEATHER_DELAY", "prediction")
     writer = (scored.writeStream.format("parquet").outputMode("append")
