@@ -143,6 +143,26 @@ def approx_distinct_routes_by_carrier(spark: SparkSession, data_dir: str) -> Dat
         F.approx_count_distinct(F.struct("ORIGIN", "DEST"), rsd=0.01).alias("routes"))
 
 
+def weather_disruption_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and arrivals per airport that weather cancelled or delayed, of all delivered flights.
+
+    Every flight counts at both of its ends. The two movements are made in the
+    scan and added up before the shuffle, so a hub airport costs one row a task.
+    """
+    delayed = (F.col("CANCELLED") == 0) & (F.col("WEATHER_DELAY") > 0) & ~F.isnan("WEATHER_DELAY")
+    cancelled = (F.col("CANCELLED") == 1) & (F.col("CANCELLATION_CODE") == "B")
+    movements = tables.flights(spark, data_dir).select(
+        F.explode(F.array(F.struct(F.col("ORIGIN").alias("airport"), F.lit(True).alias("leaves")),
+                          F.struct(F.col("DEST").alias("airport"), F.lit(False).alias("leaves")))).alias("m"),
+        cancelled.alias("cancelled"), F.when(delayed, F.col("WEATHER_DELAY")).alias("minutes"))
+    summary = movements.groupBy("m.airport").agg(
+        F.count_if("m.leaves").alias("departures"), F.count_if(~F.col("m.leaves")).alias("arrivals"),
+        F.count_if("cancelled").alias("weather_cancelled"), F.count("minutes").alias("weather_delayed"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("weather_minutes"))
+    return summary.withColumn("disrupted_share", (F.col("weather_cancelled") + F.col("weather_delayed"))
+                              / (F.col("departures") + F.col("arrivals")))
+
+
 # Copies of one label value drawn by a single task.
 COPIES_PER_BLOCK = 1_000_000
 

@@ -340,3 +340,20 @@ SELECT ORIGIN, DEST, date_trunc('month', DATE)::DATE AS month, count(*)::BIGINT
        count(*) FILTER (WHERE WEATHER_DELAY > 0)::BIGINT AS delayed,
        sum(WEATHER_DELAY) AS total_minutes, max(WEATHER_DELAY) AS max_minutes
 FROM enriched GROUP BY ORIGIN, DEST, 3""")
+
+# Movements at either end of a flight that weather cancelled or delayed.
+DISRUPTION_SQL = """
+WITH movements AS (
+    SELECT ORIGIN AS airport, 1 AS leaves, * FROM flights
+    UNION ALL SELECT DEST, 0, * FROM flights
+), marked AS (
+    SELECT airport, leaves, CANCELLED = 1 AND CANCELLATION_CODE = 'B' AS cancelled,
+           CASE WHEN CANCELLED = 0 AND WEATHER_DELAY > 0 AND NOT isnan(WEATHER_DELAY) THEN WEATHER_DELAY END AS minutes
+    FROM movements
+)
+SELECT airport, count(*) FILTER (leaves = 1) AS departures, count(*) FILTER (leaves = 0) AS arrivals,
+       count(*) FILTER (cancelled) AS weather_cancelled, count(minutes) AS weather_delayed,
+       coalesce(sum(minutes), 0.0) AS weather_minutes,
+       (count(*) FILTER (cancelled) + count(minutes)) / count(*) AS disrupted_share
+FROM marked GROUP BY airport
+"""

@@ -12,6 +12,8 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler, VectorIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -336,3 +338,45 @@ def forest_error_by_precipitation(spark: SparkSession, data_dir: str) -> DataFra
     return scored.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(sq)).alias("rmse"),
         F.avg("label").alias("mean_label"), F.avg("prediction").alias("mean_prediction"))
+
+
+def backtest_forest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of a coming year: the default forest trained on all earlier years.
+
+    Forest and category codes see earlier years only. The mean label of those
+    years is the baseline.
+    """
+    complete = feats.complete_rows(enriched_frame(spark, data_dir))
+    path = job_folder(spark, "labeled-by-year")
+    (complete.select(F.year("DATE").alias("year"), F.col("WEATHER_DELAY").alias("label"),
+                     F.array(*FEATURES).alias("features")).write.parquet(path))
+    rows = feats.to_vectors(spark.read.parquet(path))
+    years = [r["year"] for r in rows.select("year").distinct().orderBy("year").collect()]
+    out = []
+    for year in years[1:]:
+        train, test = (rows.where(part).drop("year") for part in (F.col("year") < year, F.col("year") == year))
+        indexer = feats.fit_indexer(train.select("features"), handle_invalid="keep")
+        _, result = rf.fit_and_score(train, test, indexer)
+        out.append((year, train.count(), result.n, result.rmse, rf.mean_baseline(train, test).first()["mean_rmse"]))
+    return _frame(spark, out, "test_year int, train_rows bigint, test_rows bigint, rmse double, mean_rmse double")
+
+
+def classify_weather_delayed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a forest for the probability of any weather delay; report its held-out ranking.
+
+    ``auc`` is the share of pairs of a delayed and an undelayed flight that the
+    stored model ranks rightly, ties counting half; null without such a pair.
+    """
+    p = prepared(spark, data_dir)
+    train, test = (rows.withColumn("delayed", (F.col("label") > 0).cast("double")) for rows in (p.train, p.test))
+    forest = RandomForestClassifier(labelCol="delayed", featuresCol="features", numTrees=rf.DEFAULTS["num_trees"],
+                                    maxDepth=rf.DEFAULTS["max_depth"], seed=feats.DEFAULT_SEED)
+    path = job_folder(spark, "delay-classifier")
+    forest.fit(train).write().save(path)
+    scored = RandomForestClassificationModel.load(path).transform(test)
+    n, delayed = test.agg(F.count(F.lit(1)), F.coalesce(F.sum("delayed"), F.lit(0.0))).first()
+    # Without bins the curve has a point for each distinct probability, so its area is exact.
+    measure = BinaryClassificationEvaluator(labelCol="delayed", rawPredictionCol="probability", numBins=0)
+    auc = measure.evaluate(scored) if 0 < delayed < n else None
+    return _frame(spark, [(train.count(), n, int(delayed), auc)],
+                  "train_rows bigint, test_rows bigint, test_delayed bigint, auc double")
