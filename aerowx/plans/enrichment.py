@@ -103,28 +103,37 @@ def flights_with_origin_weather(spark: SparkSession, data_dir: str) -> DataFrame
                                            tables.weather_daily(spark, data_dir))
 
 
-def _count(df: DataFrame, step: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(step).alias("step"), "rows")
-
-
 def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept after each enrichment step, to explain a small output."""
-    fl = tables.flights(spark, data_dir)
+    """Rows kept after each enrichment step, to explain a small output.
+
+    One pass over the flights: they are counted by origin, destination and day,
+    and each such group is multiplied by its lookup rows and station-days, so no
+    joined row is ever made.
+    """
     lookup = lookup_frame(spark, data_dir)
-    wx = tables.weather_daily(spark, data_dir)
-    enriched = ops.enrich(fl, lookup, wx)
-    steps = [
-        _count(fl, "flights"),
-        _count(ops.uncancelled(fl), "uncancelled"),
-        _count(ops.flights_with_stations(fl, lookup), "with_stations"),
-        _count(ops.flights_with_origin_weather(fl, lookup, wx), "with_origin_weather"),
-        _count(enriched, "enriched"),
-        _count(enriched.where(F.col("WEATHER_DELAY") > 0), "label_nonzero"),
-    ]
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+    days = tables.weather_daily(spark, data_dir).groupBy("STATION", "DATE").agg(F.count(F.lit(1)).alias("n"))
+    matched = lookup.groupBy("airport", "station").agg(F.count(F.lit(1)).alias("m"))
+    stations = matched.groupBy("airport").agg(F.sum("m").alias("stations"))
+    weather = (matched.join(days, matched["station"] == days["STATION"]).groupBy("airport", "DATE")
+               .agg(F.sum(F.col("m") * F.col("n")).alias("weather")))
+    flown = F.col("CANCELLED") == 0.0
+    delayed = flown & (ops.zero_if_missing(F.col("WEATHER_DELAY")) > 0)
+    rows = tables.flights(spark, data_dir).groupBy("ORIGIN", "DEST", "FL_DATE").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(flown).alias("uncancelled"), F.count_if(delayed).alias("delayed"))
+    for end in ops.ENDS:
+        rows = (rows.join(stations.select(F.col("airport").alias(end), F.col("stations").alias(f"{end}_s")), end, "left")
+                .join(weather.select(F.col("airport").alias(end), F.col("DATE").alias("FL_DATE"),
+                                     F.col("weather").alias(f"{end}_w")), [end, "FL_DATE"], "left"))
+    n = F.col("uncancelled")
+    steps = {
+        "flights": F.col("flights"), "uncancelled": n, "with_stations": n * F.col("ORIGIN_s") * F.col("DEST_s"),
+        "with_origin_weather": n * F.col("ORIGIN_w") * F.col("DEST_s"),
+        "enriched": n * F.col("ORIGIN_w") * F.col("DEST_w"),
+        "label_nonzero": F.col("delayed") * F.col("ORIGIN_w") * F.col("DEST_w"),
+    }
+    totals = rows.agg(*[F.coalesce(F.sum(count), F.lit(0)).alias(step) for step, count in steps.items()])
+    return totals.select(F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.col(s).alias("rows")) for s in steps]))
+                         .alias("r")).select("r.step", "r.rows")
 
 
 def quarantine(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFrame:

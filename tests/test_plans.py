@@ -42,11 +42,17 @@ def test_reports_aggregate_partially_before_shuffle(spark, small_dir):
 
 
 def test_duplicates_shuffle_hashes_first(spark, small_dir):
+    # The repeated hashes are counted and stored first; one more scan joins them.
     plan = _plan(quality.duplicate_flight_records(spark, small_dir))
-    assert "xxhash64" in plan
+    assert plan.count("FileScan parquet") == 1 and "LeftSemi" in plan and "_h#" in plan
     _no_python(plan)
 
 
+def test_loss_report_reads_flights_once(spark, small_dir):
+    plan = _plan(enrichment.enrichment_loss_report(spark, small_dir))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "flights.parquet" in line]) == 1
+
+
 def test_stored_lookup_reads_back_without_python(spark, small_dir, tmp_dir):
     path = os.path.join(tmp_dir, "lookup")
     stored, counts = catalog.build_lookup(tables.station_catalog(spark, small_dir),
