@@ -77,21 +77,31 @@ def start_airport_summary_stream(flights: DataFrame, lookup: DataFrame, weather:
                                  available_now: bool = True) -> StreamingQuery:
     """Keep a per-airport weather-delay summary table up to date as flight files arrive.
 
-    The aggregation state lives in the checkpoint; after each batch the full
-    summary (one row per airport, a bounded table) replaces the stored one,
-    so replaying a batch after a failure rewrites the same table.
+    The aggregation state lives in the checkpoint. Each batch stores the full
+    summary (one row per airport, a bounded table) in place of the last but one,
+    so a complete one is there at any moment; ``read_airport_summary`` finds it.
+    Replaying a batch after a failure stores the same summary again.
     """
     summary = airport_summary(ops.enrich(flights, lookup, _stored_weather(weather, lookup)))
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # One file, so that a reader sees all of a summary or nothing of it.
         (batch.withColumn("mean_minutes", F.col("total_minutes") / F.col("flights"))
-         .write.mode("overwrite").parquet(output))
+         .withColumn("batch", F.lit(batch_id)).coalesce(1)
+         .write.mode("overwrite").parquet(f"{output}/slot={batch_id % 2}"))
 
     writer = (summary.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
 
 
+def read_airport_summary(spark: SparkSession, output: str) -> DataFrame:
+    """The latest complete summary that ``start_airport_summary_stream`` stored at ``output``."""
+    stored = spark.read.option("ignoreMissingFiles", True).parquet(output)
+    latest = stored.agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(latest), "batch", "left_semi").drop("batch", "slot")
+
+
 def start_scoring_stream(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
                          model: PipelineModel, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:

@@ -62,7 +62,10 @@ def test_summary_stream_restart_equals_batch(spark, tmp_dir):
         _land(flights, landing, wave)
         fs.start_airport_summary_stream(fs.flight_file_stream(spark, landing), lookup, weather,
                                         out, ckpt).awaitTermination()
-    got = {r["ORIGIN"]: (r["flights"], r["delayed"], r["total_minutes"]) for r in spark.read.parquet(out).collect()}
+        # Every batch leaves a complete summary beside the one that the next batch replaces.
+        assert fs.read_airport_summary(spark, out).count() > 0
+    got = {r["ORIGIN"]: (r["flights"], r["delayed"], r["total_minutes"])
+           for r in fs.read_airport_summary(spark, out).collect()}
     batch = fs.airport_summary(ops.enrich(flights, lookup, weather)).collect()
     assert got == {r["ORIGIN"]: (r["flights"], r["delayed"], r["total_minutes"]) for r in batch}
 
