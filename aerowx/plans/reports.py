@@ -71,11 +71,16 @@ def delay_cause_totals_by_airport(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def route_weather_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weather delay per route, with how many distinct stations serve each end."""
-    e = enriched_frame(spark, data_dir)
-    return e.groupBy("ORIGIN", "DEST").agg(
-        F.count(F.lit(1)).alias("flights"), F.avg("WEATHER_DELAY").alias("mean_minutes"),
-        F.max("WEATHER_DELAY").alias("max_minutes"),
+    """Weather delay per route, with how many distinct stations serve each end.
+
+    Flights are added up by route and stations first, so the distinct counts
+    see a few rows per route.
+    """
+    served = enriched_frame(spark, data_dir).groupBy("ORIGIN", "DEST", "ORIGIN_STATION", "DEST_STATION").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("WEATHER_DELAY").alias("minutes"), F.max("WEATHER_DELAY").alias("most"))
+    return served.groupBy("ORIGIN", "DEST").agg(
+        F.sum("n").alias("flights"), (F.sum("minutes") / F.sum("n")).alias("mean_minutes"),
+        F.max("most").alias("max_minutes"),
         F.countDistinct("ORIGIN_STATION").alias("origin_stations"),
         F.countDistinct("DEST_STATION").alias("dest_stations"))
 
@@ -119,9 +124,9 @@ def storm_flag(frshtt):
 
 def storm_flag_delay_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather delay on days with thunder or snow reported at the origin against other days."""
-    e = enriched_frame(spark, data_dir).select("ORIGIN_STATION", "DATE", "WEATHER_DELAY")
-    wx = tables.weather_daily(spark, data_dir)
-    used = lookup_frame(spark, data_dir).select(F.col("station").alias("ORIGIN_STATION")).distinct()
+    lookup, wx = lookup_frame(spark, data_dir), tables.weather_daily(spark, data_dir)
+    e = ops.enrich(tables.flights(spark, data_dir), lookup, wx).select("ORIGIN_STATION", "DATE", "WEATHER_DELAY")
+    used = lookup.select(F.col("station").alias("ORIGIN_STATION")).distinct()
     flags = (wx.select(F.col("STATION").alias("ORIGIN_STATION"), "DATE", "FRSHTT")
              .join(broadcast_if_small(used), "ORIGIN_STATION", "left_semi"))
     joined = e.join(broadcast_if_small(flags), ["ORIGIN_STATION", "DATE"])
