@@ -140,6 +140,17 @@ def flights_with_origin_weather(flights: DataFrame, lookup: DataFrame, weather:
                       *[f"ORIGIN_{m}" for m in MEASURES])
 
 
+def with_both_weathers(located: DataFrame, origin_weather: DataFrame, dest_weather: DataFrame,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flights that have stations at both ends, with the day's weather there, as cleaned enriched rows.
+
+    The columns named in ``keep`` follow the 38 enriched ones.
+    """
+    out = attach_weather(attach_weather(located, origin_weather, "ORIGIN"), dest_weather, "DEST")
+    out = out.withColumn("DATE", F.col("FL_DATE"))
+    return replace_sentinels(clean_causes(out), sentinel_columns()).select(*ENRICHED_COLUMNS, *keep)
+
+
 def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
            keep_coordinates: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The enriched flight table: 38 columns, one row per matching combination.
@@ -153,14 +164,10 @@ def enrich(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
     38 columns, and then the flight columns named in ``keep``, as delivered.
     """
     small = lookup_is_small(lookup)
-    out = attach_stations(uncancelled(flights).select(*FLIGHT_KEEP, *keep), lookup, small, keep_coordinates)
+    located = attach_stations(uncancelled(flights).select(*FLIGHT_KEEP, *keep), lookup, small, keep_coordinates)
     wx = used_weather(weather, lookup, small)
-    for end in ENDS:
-        out = attach_weather(out, wx, end)
-    out = out.withColumn("DATE", F.col("FL_DATE"))
-    out = replace_sentinels(clean_causes(out), sentinel_columns())
     coords = [f"{end}_{role}" for end in ENDS for role in COORDINATE_ROLES.values()] if keep_coordinates else []
-    return out.select(*ENRICHED_COLUMNS, *coords, *keep)
+    return with_both_weathers(located, wx, wx, (*coords, *keep))
 
 
 def training_table(enriched: DataFrame, end: str = "both") -> DataFrame:

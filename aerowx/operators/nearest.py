@@ -58,50 +58,54 @@ def _start_chord(station_count: int) -> float:
 
 
 def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float,
-                 start: float | None) -> DataFrame:
-    """Run the growing-cube rounds; ``accept(dist_col, s)`` decides when a match is final."""
+                 start: float | None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Run the growing-cube rounds; ``accept(dist_col, s)`` decides when a match is final.
+
+    Both sides have the columns ``by``, and only rows that agree in them are matched.
+    """
     spark = airports.sparkSession
     folder = job_folder(spark, "nearest-station")
 
     st = _with_vector(stations, "s_lat", "s_lon").select(
-        "station_ord", "station", "s_lat", "s_lon", "_x", "_y", "_z").persist()
+        *by, "station_ord", "station", "s_lat", "s_lon", "_x", "_y", "_z").persist()
     ap = _with_vector(airports, "a_lat", "a_lon").select(
-        "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
+        *by, "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
 
     # One job counts both sides and fills both caches.
     sizes = (st.select(F.lit(1).alias("_s"), F.lit(0).alias("_a"))
              .unionByName(ap.select(F.lit(0).alias("_s"), F.lit(1).alias("_a")))
              .agg(F.sum("_s").alias("s"), F.sum("_a").alias("a")).first())
     n_stations, n_remaining = int(sizes["s"] or 0), int(sizes["a"] or 0)
-    s = start if start is not None else _start_chord(n_stations)
+    groups = max(1, st.select(*by).distinct().count()) if by else 1
+    s = start if start is not None else _start_chord(n_stations // groups)
     # Airports are clustered by line_no up front, so the candidate pairs (made
     # next to them by a broadcast of the bounded station side) are reduced to
     # one match per airport without shuffling the pairs.
     small_stations = n_stations <= STATION_BROADCAST_ROWS
-    remaining = ap.repartition(_airport_partitions(spark, n_remaining), "line_no")
+    remaining = ap.repartition(_airport_partitions(spark, n_remaining), "line_no", *by)
     done: list[DataFrame] = []
     while True:
         final = s > 2.0
         cx, cy, cz = _cells(s)
-        st_cells = st.select("station_ord", "station", "s_lat", "s_lon",
+        st_cells = st.select(*by, "station_ord", "station", "s_lat", "s_lon",
                              cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
         offsets = F.explode(F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in _OFFSETS]))
         ap_cells = (remaining
-                    .select("line_no", "airport", "a_lat", "a_lon",
+                    .select(*by, "line_no", "airport", "a_lat", "a_lon",
                             cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz"), offsets.alias("_o"))
-                    .select("line_no", "airport", "a_lat", "a_lon",
+                    .select(*by, "line_no", "airport", "a_lat", "a_lon",
                             (F.col("_cx") + F.col("_o")[0]).alias("cx"),
                             (F.col("_cy") + F.col("_o")[1]).alias("cy"),
                             (F.col("_cz") + F.col("_o")[2]).alias("cz")))
-        pairs = ap_cells.join(F.broadcast(st_cells) if small_stations else st_cells, ["cx", "cy", "cz"])
+        pairs = ap_cells.join(F.broadcast(st_cells) if small_stations else st_cells, [*by, "cx", "cy", "cz"])
         dist = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("s_lat"), F.col("s_lon"))
         best = (pairs
-                .select("line_no", "airport", "a_lat", "a_lon",
+                .select(*by, "line_no", "airport", "a_lat", "a_lon",
                         F.struct(dist.alias("station_dist"), "station_ord", "station",
                                  "s_lat", "s_lon").alias("m"))
-                .groupBy("line_no", "airport", "a_lat", "a_lon")
+                .groupBy(*by, "line_no", "airport", "a_lat", "a_lon")
                 .agg(F.min("m").alias("m"))
-                .select("line_no", "airport", "a_lat", "a_lon", "m.station", "m.station_ord",
+                .select(*by, "line_no", "airport", "a_lat", "a_lon", "m.station", "m.station_ord",
                         "m.s_lat", "m.s_lon", "m.station_dist"))
         ok = F.lit(True) if final else accept(F.col("station_dist"), s)
         path = f"{folder}/round={len(done)}"
@@ -115,7 +119,7 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
         n_remaining -= best.count()
         if n_remaining == 0:
             break
-        remaining = remaining.join(best.select("line_no"), "line_no", "left_anti")
+        remaining = remaining.join(best.select("line_no", *by), ["line_no", *by], "left_anti")
         s *= growth
     st.unpersist()
     ap.unpersist()
@@ -126,7 +130,7 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
 
 
 def nearest_station(airports: DataFrame, stations: DataFrame, growth: float = 4.0,
-                    start_chord: float | None = None) -> DataFrame:
+                    start_chord: float | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """The exact nearest station of every airport row.
 
     ``airports``: ``line_no, airport, a_lat, a_lon``; ``stations``:
@@ -135,7 +139,7 @@ def nearest_station(airports: DataFrame, stations: DataFrame, growth: float = 4.
     """
     def accept(dist, s):
         return dist < F.lit(km_for_chord(s) * (1.0 - _EXACT_MARGIN))
-    return _grid_rounds(airports, stations, accept, growth, start_chord)
+    return _grid_rounds(airports, stations, accept, growth, start_chord, by)
 
 
 def approx_nearest_station(airports: DataFrame, stations: DataFrame, eps: float = 0.01,

@@ -136,16 +136,18 @@ def enrichment_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          .alias("r")).select("r.step", "r.rows")
 
 
-def quarantine(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> DataFrame:
+def quarantine(flights: DataFrame, lookup: DataFrame, weather: DataFrame,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Uncancelled flights that get no enriched row, with the first reason that applies.
 
     Reasons: 'unknown_origin', 'unknown_dest', 'no_origin_weather' (no
     matched origin station has weather that day), 'no_dest_weather'. Each
     flight is checked against two small derived sets, the known codes and the
-    (airport, day) pairs with weather, so no row identity is needed.
+    (airport, day) pairs with weather, so no row identity is needed. Further
+    flight columns named in ``keep`` follow the reason.
     """
     fl = ops.uncancelled(flights).select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN",
-                                         "DEST", "source_file")
+                                         "DEST", "source_file", *keep)
     known = broadcast_if_small(lookup.select("airport").distinct())
     station_days = weather.select(F.col("STATION").alias("station"), "DATE").distinct()
     covered = (lookup.select("airport", "station").distinct()
@@ -168,7 +170,7 @@ def quarantine(flights: DataFrame, lookup: DataFrame, weather: DataFrame) -> Dat
               .when(F.col("_wd").isNull(), "no_dest_weather"))
     return (out.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "source_file",
-                    "reason"))
+                    "reason", *keep))
 
 
 def quarantine_unenriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:

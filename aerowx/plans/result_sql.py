@@ -176,7 +176,7 @@ UNION ALL SELECT 'with_stations', count(*)::BIGINT FROM with_stations
 UNION ALL SELECT 'with_origin_weather', count(*)::BIGINT FROM with_origin_weather
 UNION ALL SELECT 'enriched', count(*)::BIGINT FROM enriched
 UNION ALL SELECT 'label_nonzero', count(*)::BIGINT FROM enriched WHERE WEATHER_DELAY > 0""")
-QUARANTINE_SQL = _with(_ENRICH_CTES, """
+_SET_ASIDE = """
 SELECT FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST, source_file,
        CASE WHEN NOT EXISTS (SELECT 1 FROM matches m WHERE m.airport = u.ORIGIN) THEN 'unknown_origin'
             WHEN NOT EXISTS (SELECT 1 FROM matches m WHERE m.airport = u.DEST) THEN 'unknown_dest'
@@ -187,7 +187,48 @@ FROM uncancelled u
 WHERE NOT (EXISTS (SELECT 1 FROM matches m JOIN weather_daily w ON w.STATION = m.station
                    WHERE m.airport = u.ORIGIN AND w.DATE = u.FL_DATE)
            AND EXISTS (SELECT 1 FROM matches m JOIN weather_daily w ON w.STATION = m.station
-                       WHERE m.airport = u.DEST AND w.DATE = u.FL_DATE))""")
+                       WHERE m.airport = u.DEST AND w.DATE = u.FL_DATE))"""
+QUARANTINE_SQL = _with(_ENRICH_CTES, _SET_ASIDE)
+REPAIRED_SQL = _with(_ENRICH_CTES, f""",
+set_aside AS MATERIALIZED (
+    SELECT * FROM ({_SET_ASIDE}) WHERE reason IN ('no_origin_weather', 'no_dest_weather')
+),
+airport_days AS MATERIALIZED (
+    SELECT ORIGIN AS airport, FL_DATE FROM set_aside UNION SELECT DEST, FL_DATE FROM set_aside
+),
+nearest_reporting AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT airport, FL_DATE, station, km,
+               row_number() OVER (PARTITION BY airport, FL_DATE ORDER BY km, station_ord) AS rn
+        FROM (SELECT d.airport, d.FL_DATE, p.station, p.station_ord,
+                     6371.0 * 2 * atan2(sqrt(least(h, 1.0)), sqrt(1 - least(h, 1.0))) AS km
+              FROM airport_days d JOIN pair_a p ON p.airport = d.airport
+              JOIN (SELECT DISTINCT STATION, DATE FROM weather_daily) w ON w.STATION = p.station AND w.DATE = d.FL_DATE))
+    WHERE rn = 1
+)
+SELECT s.FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, DEST, source_file,
+       o.station AS ORIGIN_STATION, o.km AS ORIGIN_STATION_DIST, d.station AS DEST_STATION, d.km AS DEST_STATION_DIST
+FROM set_aside s
+LEFT JOIN nearest_reporting o ON o.airport = s.ORIGIN AND o.FL_DATE = s.FL_DATE
+LEFT JOIN nearest_reporting d ON d.airport = s.DEST AND d.FL_DATE = s.FL_DATE""")
+
+_DELIVERED = "coalesce(TRY_CAST(regexp_extract(source_file, '(^|/)([0-9]{{4}})/', 2) AS INT), year({date})::INT)"
+REFRESH_SQL = _with(_CATALOG_CTES, f""",
+fl AS MATERIALIZED (SELECT *, {_DELIVERED.format(date="FL_DATE")} AS delivery FROM flights),
+wx AS MATERIALIZED (SELECT STATION, DATE, {_DELIVERED.format(date="DATE")} AS delivery FROM weather_daily),
+rows_added AS MATERIALIZED (
+    SELECT f.delivery AS flown, greatest(f.delivery, a.delivery, b.delivery) AS delivery
+    FROM fl f JOIN matches o ON o.airport = f.ORIGIN JOIN matches d ON d.airport = f.DEST
+    JOIN wx a ON a.STATION = o.station AND a.DATE = f.FL_DATE
+    JOIN wx b ON b.STATION = d.station AND b.DATE = f.FL_DATE
+    WHERE f.CANCELLED = 0.0
+),
+years AS (SELECT delivery FROM fl UNION SELECT delivery FROM wx)
+SELECT delivery AS year, (SELECT count(*) FROM fl WHERE fl.delivery = y.delivery) AS delivered_flights,
+       (SELECT count(*) FROM rows_added r WHERE r.delivery = y.delivery) AS added_rows,
+       (SELECT count(*) FROM rows_added r WHERE r.delivery = y.delivery AND r.flown < r.delivery) AS completed_rows,
+       (SELECT count(*) FROM rows_added r WHERE r.delivery <= y.delivery) AS total_rows
+FROM years y WHERE delivery IS NOT NULL""")
 
 TRAINING_BOTH_SQL = _with(_ENRICH_CTES, f"""
 SELECT WEATHER_DELAY, {", ".join("ORIGIN_" + m for m in _MEASURES)}, {", ".join("DEST_" + m for m in _MEASURES)}
