@@ -29,12 +29,6 @@ def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     return F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)
 
 
-def chord_for_km(km: float) -> float:
-    """Straight-line distance through the unit sphere for a great-circle distance."""
-    import math
-    return 2.0 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2.0)
-
-
 def km_for_chord(chord: float) -> float:
     """Great-circle distance in km for a chord length of the unit sphere."""
     import math

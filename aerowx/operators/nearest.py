@@ -23,7 +23,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerowx.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
+from aerowx.functions.geo import haversine_km, km_for_chord, unit_vector
 from aerowx.session import job_folder
 
 # Airports matched by one task of a round (each meets a few hundred candidate stations).
@@ -146,22 +146,10 @@ def approx_nearest_station(airports: DataFrame, stations: DataFrame, eps: float
                            floor_km: float = 1.0, growth: float = 4.0) -> DataFrame:
     """A station at most ``(1 + eps) * d_min + floor_km`` away from every airport row.
 
-    Dense station clusters are thinned to one representative (the least
-    ``station_ord``) per small cube, which moves a match by at most half of
-    ``floor_km``; a round then accepts a match within ``(1 + eps)`` of the
-    distance no unseen station can beat, plus the other half. The reported
-    distance is always the true distance to the returned station.
+    A round accepts the nearest station seen if it is at most that much farther
+    than the distance no unseen station can beat, so fewer airports need another
+    round than for the exact match. The reported distance is the true one.
     """
-    half = floor_km / (2.0 * (1.0 + eps))
-    q = chord_for_km(half) / math.sqrt(3.0) if half > 0 else 0.0
-    if q > 0:
-        st = _with_vector(stations, "s_lat", "s_lon")
-        cx, cy, cz = _cells(q)
-        rep = F.min(F.struct("station_ord", "station", "s_lat", "s_lon")).alias("r")
-        stations = (st.groupBy(cx.alias("qx"), cy.alias("qy"), cz.alias("qz")).agg(rep)
-                    .select("r.station_ord", "r.station", "r.s_lat", "r.s_lon"))
-
     def accept(dist, s):
-        return dist <= F.lit((1.0 + eps) * km_for_chord(s) + floor_km / 2.0)
+        return dist <= F.lit((1.0 + eps) * km_for_chord(s) * (1.0 - _EXACT_MARGIN) + floor_km)
     return _grid_rounds(airports, stations, accept, growth, None)
-

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerowx.operators import enrich as ops
+from aerowx.operators.union import union_all
 from aerowx.plans import catalog
 from aerowx.schemas import ENRICHED_SCHEMA, FLIGHT_KEEP
 from aerowx.session import job_folder
@@ -49,9 +50,8 @@ def add_delivery(table: str, year: int, lookup: DataFrame, flights: DataFrame, w
     # Only earlier flights on days that the new weather covers can be completed.
     days = fresh.agg(F.min("DATE").alias("first"), F.max("DATE").alias("last")).first()
     earlier = located(flights.where((F.col("delivery") < year) & F.col("FL_DATE").between(days["first"], days["last"])))
-    completed = ops.with_both_weathers(earlier, new_wx, all_wx).unionByName(
-        ops.with_both_weathers(earlier, old_wx, new_wx))
-    (added.withColumn("flights", F.lit(NEW)).unionByName(completed.withColumn("flights", F.lit(EARLIER)))
+    completed = [ops.with_both_weathers(earlier, new_wx, all_wx), ops.with_both_weathers(earlier, old_wx, new_wx)]
+    (union_all([added.withColumn("flights", F.lit(NEW)), *(c.withColumn("flights", F.lit(EARLIER)) for c in completed)])
      .write.mode("overwrite").partitionBy("flights").parquet(f"{table}/delivery={year}"))
 
 
