@@ -115,8 +115,10 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _close_pairs(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of ``a`` and ``b`` that differ in at most ``radius`` bits."""
     left, right = [], []
+    # Of a signed number, numpy counts the bits of the absolute value.
+    p, q = a.view(np.uint64), b.view(np.uint64)
     for i in range(0, len(a), rows := max(1, 1_000_000 // len(b))):
-        x, y = np.nonzero(np.bitwise_count(a[i:i + rows, None] ^ b[None, :]) <= radius)
+        x, y = np.nonzero(np.bitwise_count(p[i:i + rows, None] ^ q[None, :]) <= radius)
         left.append(a[i + x])
         right.append(b[y])
     return np.concatenate(left), np.concatenate(right)
