@@ -6,9 +6,9 @@ shorter ones. A URL's score is the difference of its log-likelihoods divided by
 its length; a threshold calibrated on URLs kept out of the counts turns it into
 a verdict.
 
-All labelled URLs are counted. Counts live in tables of a fixed number of
-cells, addressed by a hash of context and character, so a model is as large for
-a billion URLs as for a thousand; contexts that share a cell share a count.
+All labelled URLs are counted exactly. The counts are a table with one row for
+each context and character, which grows with the URLs; scores come from joining
+the characters of the URLs to it.
 """
 
 from __future__ import annotations
@@ -18,18 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from aerowx.llm.words import mix, text_bytes, text_slices
+from aerowx.llm.words import text_bytes, text_slices
+from aerowx.session import job_folder
 from aerowx.sources.tables import read_table
 
 ORDER = 5
-CELL_BITS = 18
 PRIOR = 2.0
 SCORE_STEP = 0.01
 MAX_SCORE = 10.0
+_BYTE_BITS = 9
+# Whole multiples of this add up to the same sum in any order.
+_UNIT = 2.0 ** -30
 
 RULES = [
     ("org/", "allow"),
@@ -67,89 +69,120 @@ def matching_rule(rules: list[tuple[str, str]]) -> Column:
     return found if cases is None else cases.otherwise(found)
 
 
-def _cells(text: pa.LargeStringArray) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """For each order, the cells of every byte's context and of context and byte; and the row offsets.
+def _grams(text: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte and the ``ORDER`` bytes before it as one number; and the row offsets.
 
-    A context that would reach before its URL is cut at the URL's start.
+    The byte itself takes the lowest nine bits. Bytes count from 1; 0 stands for
+    places before the URL's start.
     """
     data, offsets = text_bytes(text)
     place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    context = np.zeros(len(data), np.uint64)
-    contexts, symbols = [], []
-    for order in range(ORDER + 1):
-        if order:
-            known = place >= order
-            before = np.zeros(len(data), np.uint64)
-            before[order:] = data[:len(data) - order]
-            context = np.where(known, mix(context * np.uint64(257) + before + np.uint64(1)), context)
-        tagged = context + np.uint64(order)
-        contexts.append((mix(tagged) >> np.uint64(64 - CELL_BITS)).astype(np.int64))
-        symbols.append((mix(tagged * np.uint64(259) + data + np.uint64(1)) >> np.uint64(64 - CELL_BITS)).astype(np.int64))
-    return contexts, symbols, offsets
+    codes = data.astype(np.int64) + 1
+    grams = codes.copy()
+    for back in range(1, ORDER + 1):
+        known = np.flatnonzero(place >= back)
+        grams[known] |= codes[known - back] << _BYTE_BITS * back
+    return grams, offsets
 
 
 @dataclass
 class UrlModel:
-    """Counts of contexts and of their next characters, ``[accepted, order, cell]``, and the threshold."""
+    """Table ``gram, accepted, rejected`` of how often each gram occurs in such URLs, and the threshold."""
 
-    contexts: np.ndarray
-    symbols: np.ndarray
+    counts: DataFrame
     threshold: float = 0.0
 
-    def score(self, text: pa.LargeStringArray) -> np.ndarray:
-        """Log-likelihood as an accepted URL less that as a rejected one, per byte; 0 for an empty text."""
-        contexts, symbols, offsets = _cells(text)
-        total = np.zeros(int(offsets[-1]))
-        for label, sign in ((1, 1.0), (0, -1.0)):
-            p = np.full(len(total), 1 / 256)
-            for order in range(ORDER + 1):
-                seen = self.contexts[label, order][contexts[order]]
-                p = (self.symbols[label, order][symbols[order]] + PRIOR * p) / (seen + PRIOR)
-            total += sign * np.log(p)
-        sums = np.concatenate([[0.0], np.cumsum(total)])[offsets]
-        return np.diff(sums) / np.maximum(np.diff(offsets), 1)
-
 
 def _kept_for_calibration(url: str) -> Column:
     return F.pmod(F.xxhash64(url), F.lit(5)) == 0
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    folder = job_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def _count(labelled: DataFrame) -> UrlModel:
-    """Count contexts over all labelled URLs; only table cells leave the executors."""
-    size = 1 << CELL_BITS
+    """Count the grams of all labelled URLs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 2, ORDER + 1, size), np.int64)
         for part in text_slices(batches, "url"):
-            accepted = part.column("accepted").to_numpy(zero_copy_only=False).astype(bool)
-            contexts, symbols, offsets = _cells(part.column("url"))
-            label = np.repeat(accepted, np.diff(offsets))
-            for kind, cells in enumerate((contexts, symbols)):
-                for order, cell in enumerate(cells):
-                    for y in (0, 1):
-                        total[kind, y, order] += np.bincount(cell[label == y], minlength=size)
-        filled = np.flatnonzero(total)
-        for i in range(0, len(filled), 100_000):
-            own = filled[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(total.ravel()[own])], ["cell", "n"])
-
-    sums = (labelled.select("url", "accepted").mapInArrow(run, "cell int, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    table = np.zeros(4 * (ORDER + 1) * size, np.float32)
-    table[sums.column("cell").to_numpy()] = sums.column("n").to_numpy()
-    return UrlModel(*table.reshape(2, 2, ORDER + 1, size))
+            grams, offsets = _grams(part.column("url"))
+            accepted = np.repeat(part.column("accepted").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
+            own, place = np.unique(grams, return_inverse=True)
+            counts = [np.bincount(place[accepted == y], minlength=len(own)) for y in (True, False)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (own, *counts)], ["gram", "accepted", "rejected"])
+
+    counts = (labelled.select("url", "accepted").mapInArrow(run, "gram long, accepted long, rejected long")
+              .groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected")))
+    return UrlModel(_stored(counts, "url-counts"))
+
+
+def _gram_probabilities(counts: DataFrame) -> DataFrame:
+    """``gram`` and the probabilities ``p_accepted`` and ``p_rejected`` of its last byte after the others.
+
+    Rows of one gram add up. From the empty context on, each longer one is
+    smoothed by the one before it. No join or window has more than 257 rows of
+    one key, as only one byte differs among them.
+    """
+    labels = ("accepted", "rejected")
+    shorter = None
+    for order in range(ORDER + 1):
+        last = F.col("gram").bitwiseAND(F.lit((1 << _BYTE_BITS * (order + 1)) - 1))
+        context = Window.partitionBy(F.shiftright("gram", _BYTE_BITS))
+        level = (counts.groupBy(last.alias("gram")).agg(*(F.sum(y).alias(y) for y in labels))
+                 .select("gram", *labels, *(F.sum(y).over(context).alias(f"all_{y}") for y in labels)))
+        if shorter is None:
+            level = level.select("*", *(F.lit(1 / 256).alias(f"p_{y}") for y in labels))
+        else:
+            suffix = F.col("gram").bitwiseAND(F.lit((1 << _BYTE_BITS * order) - 1))
+            level = level.withColumn("suffix", suffix).join(shorter.withColumnRenamed("gram", "suffix"), "suffix")
+        shorter = level.select("gram", *(
+            ((F.col(y) + PRIOR * F.col(f"p_{y}")) / (F.col(f"all_{y}") + PRIOR)).alias(f"p_{y}") for y in labels))
+    return shorter
 
 
 def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """``urls`` with the model's ``score`` of column ``url`` as last column; a null URL becomes empty."""
-    shipped = urls.sparkSession.sparkContext.broadcast(model)
+    """``urls`` with the model's ``score`` of column ``url`` as last column.
+
+    The score is the log-likelihood as an accepted URL less that as a rejected
+    one, per byte; 0 for an empty or null URL.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "url"):
-            score = pa.array(shipped.value.score(part.column("url")))
-            yield pa.RecordBatch.from_arrays([*part.columns, score], [*part.schema.names, "score"])
-
-    return urls.mapInArrow(run, T.StructType([*urls.schema, T.StructField("score", T.DoubleType())]))
+            grams, offsets = _grams(part.column("url"))
+            rows = np.repeat(part.column("row").to_numpy(), np.diff(offsets))
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(grams)], ["row", "gram"])
+
+    # Stored, so that every row keeps its number.
+    given = _stored(urls.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")), "urls")
+    grams = given.select("row", "given.url").mapInArrow(run, "row long, gram long")
+    # Grams that the model has not seen are scored by their shorter contexts.
+    unseen = grams.select("gram").distinct().select("gram", F.lit(0).cast("long"), F.lit(0).cast("long"))
+    known = _gram_probabilities(_stored(model.counts.union(unseen), "url-grams"))
+    units = F.round((F.log("p_accepted") - F.log("p_rejected")) / _UNIT).cast("long")
+    values = _stored(known.select("gram", units.alias("units")), "url-values")
+    scores = (grams.join(values, "gram").groupBy("row")
+              .agg((F.sum("units") * _UNIT / F.count("*")).alias("score")))
+    return given.join(scores, "row", "left").select("given.*", F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def _threshold(scored: DataFrame) -> float:
+    """The threshold that fits ``scored(accepted, score)`` best; 0 without both labels."""
+    clipped = F.greatest(F.least("score", F.lit(MAX_SCORE)), F.lit(-MAX_SCORE))
+    histogram = (scored.groupBy(F.round(clipped / SCORE_STEP).cast("int").alias("bin"))
+                 .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
+                 .orderBy("bin").toPandas())
+    if not len(histogram) or not histogram.good.sum() or not histogram.bad.sum():
+        return 0.0
+    # Rejecting every bin before i: right are the bad ones below and the good ones from i on.
+    right = (histogram.bad.cumsum().shift(fill_value=0) / histogram.bad.sum()
+             + 1 - histogram.good.cumsum().shift(fill_value=0) / histogram.good.sum())
+    best = int(right.argmax())
+    # Halfway between the highest rejected and the lowest accepted score.
+    return float(histogram.bin[max(best - 1, 0):best + 1].mean() * SCORE_STEP)
 
 
 def fit_url_model(labelled: DataFrame) -> UrlModel:
@@ -159,20 +192,9 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     them the threshold makes the shares of rightly accepted and rightly rejected
     URLs largest in sum; without both labels there it stays 0.
     """
-    labelled = labelled.where("url is not null and accepted is not null")
+    labelled = labelled.where("url is not null and accepted is not null").select("url", "accepted")
     model = _count(labelled.where(~_kept_for_calibration("url")))
-    clipped = F.greatest(F.least("score", F.lit(MAX_SCORE)), F.lit(-MAX_SCORE))
-    kept = labelled.where(_kept_for_calibration("url")).select("url", "accepted")
-    histogram = (score_urls(kept, model).groupBy(F.round(clipped / SCORE_STEP).cast("int").alias("bin"))
-                 .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
-                 .orderBy("bin").toPandas())
-    if len(histogram) and histogram.good.sum() and histogram.bad.sum():
-        # Rejecting every bin before i: right are the bad ones below and the good ones from i on.
-        right = (histogram.bad.cumsum().shift(fill_value=0) / histogram.bad.sum()
-                 + 1 - histogram.good.cumsum().shift(fill_value=0) / histogram.good.sum())
-        best = int(right.argmax())
-        # Halfway between the highest rejected and the lowest accepted score.
-        model.threshold = float(histogram.bin[max(best - 1, 0):best + 1].mean() * SCORE_STEP)
+    model.threshold = _threshold(score_urls(labelled.where(_kept_for_calibration("url")), model))
     return model
 
 
@@ -187,10 +209,14 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFr
     ruled = (pages.select("page_id", "url").withColumn("host", host).withColumn("path", path)
              .withColumn("match", matching_rule(rules))
              .select("page_id", "url", "host", "path", "match.rule", "match.verdict"))
-    labelled = ruled.where("verdict is not null").select("url", (F.col("verdict") == "allow").alias("accepted"))
-    model = fit_url_model(labelled)
-    own = F.when(F.col("score") >= model.threshold, "allow").otherwise("block")
-    return score_urls(ruled, model).select(
+    accepted = (F.col("verdict") == "allow").alias("accepted")
+    labelled = F.col("url").isNotNull() & F.col("verdict").isNotNull()
+    model = _count(ruled.where(labelled & ~_kept_for_calibration("url")).select("url", accepted))
+    # As in fit_url_model, but all URLs are scored at once.
+    scored = _stored(score_urls(ruled, model), "url-scores")
+    threshold = _threshold(scored.where(labelled & _kept_for_calibration("url")).select(accepted, "score"))
+    own = F.when(F.col("score") >= threshold, "allow").otherwise("block")
+    return scored.select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", own).alias("verdict"), "score")
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -29,6 +33,40 @@ def test_language_models_tell_urls_apart(spark):
     assert all((r.score >= model.threshold) == r.accepted for r in scored)
 
 
+def test_url_scores_follow_exact_counts(spark):
+    rng = random.Random(3)
+    # Made-up URLs with many different contexts.
+    rows = [(f"http://{rng.randbytes(12).hex()}.example/{rng.randrange(10 ** 9)}", i % 3 == 0) for i in range(3000)]
+    model = url_filter.fit_url_model(spark.createDataFrame(rows, "url string, accepted boolean"))
+    frame = spark.createDataFrame(rows[:50] + [("é", True), ("", True), (None, True)], "url string, accepted boolean")
+
+    def events(url):
+        padded = [0] * 5 + [b + 1 for b in url.encode()]
+        return [tuple(padded[i:i + 6]) for i in range(len(padded) - 5)]
+
+    counts = {True: Counter(), False: Counter()}
+    kept = {r.url for r in spark.createDataFrame(rows, "url string, accepted boolean")
+            .where(url_filter._kept_for_calibration("url")).collect()}
+    for url, accepted in rows:
+        for event in events(url) if url not in kept else ():
+            for order in range(6):
+                counts[accepted]["next", event[5 - order:]] += 1
+                counts[accepted]["context", event[5 - order:5]] += 1
+
+    def likelihood(event, accepted):
+        p = 1 / 256
+        for order in range(6):
+            own = counts[accepted]
+            p = (own["next", event[5 - order:]] + 2 * p) / (own["context", event[5 - order:5]] + 2)
+        assert p <= 1
+        return math.log(p)
+
+    for r in url_filter.score_urls(frame, model).collect():
+        own = events(r.url or "")
+        expected = sum(likelihood(e, True) - likelihood(e, False) for e in own) / max(1, len(own))
+        assert r.score == pytest.approx(expected, abs=1e-6)
+
+
 # Made-up page.
 PAGE = """<html><body class="has-sidebar"><div id="header"><a href=/>Site</a> A slogan that is quite long</div>
 <div class="menu"><ul><li><a>One</a><li><a>Two</a></ul></div><script>var t = "<p>no</p>";</script>
