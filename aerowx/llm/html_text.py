@@ -73,26 +73,35 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
     """The page's lines, their weights, and whether each lies in an article or main element.
 
     Empty lines stand for furniture and for the edges of containers. Inside an
-    article or main element there are none, so nothing parts the article.
+    article or main element there are none, so nothing parts the article; nor
+    does furniture leave any in a container that has text of its own.
     """
     lines, weights, inside = [], [], []
+    # The container of each line that stands for furniture, else None; and containers with text of their own.
+    around: list[int | None] = []
+    with_text: set[int] = set()
+    container = containers = 0
     text: list[str] = []
     weight = links = content = skipped = 0
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, bool, int]] = []
 
-    def end_line(gap: bool) -> None:
+    def end_line(gap: bool, furniture: bool = False) -> None:
         nonlocal weight
         line = " ".join(unescape("".join(text)).split())
         if line or not content and (gap or skipped):
             lines.append(line)
             weights.append(weight if line else 0)
             inside.append(content > 0)
+            around.append(container if not line and (furniture or skipped) else None)
+            if line and weight:
+                with_text.add(container)
         text.clear()
         weight = 0
 
     def close(index: int) -> None:
-        nonlocal skipped, links, content
-        for tag, furniture in open_tags[index:]:
+        nonlocal skipped, links, content, container
+        container = open_tags[index][2]
+        for tag, furniture, _ in open_tags[index:]:
             skipped -= furniture
             links -= tag == "a"
             content -= tag in _CONTENT
@@ -117,8 +126,10 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
         if not tag:
             continue
         tag = tag.lower()
+        single = tag in _VOID or attributes.endswith("/")
+        furniture = not ending and not single and _is_furniture(tag, attributes, content > 0, by_name)
         if tag in _BLOCKS:
-            end_line(tag not in _FLOWING)
+            end_line(tag not in _FLOWING, furniture)
         if ending:
             close_last((tag,), set() if tag in _BLOCKS else _BLOCKS - {"p"})
             continue
@@ -126,18 +137,21 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
             close_last(("p",), _BLOCKS - {"p"})
         if tag == "li":
             close_last(("li",), {"ul", "ol", "menu"})
-        if tag in _VOID or attributes.endswith("/"):
+        if single:
             continue
-        furniture = _is_furniture(tag, attributes, content > 0, by_name)
-        open_tags.append((tag, furniture))
+        open_tags.append((tag, furniture, container))
         skipped += furniture
+        if not skipped and tag in _BLOCKS - _FLOWING:
+            containers += 1
+            container = containers
         links += tag == "a"
         content += tag in _CONTENT
     if not skipped:
         text.append(html[place:])
         weight += 0 if links else len(html[place:].strip())
     end_line(False)
-    return lines, weights, inside
+    kept = [i for i, own in enumerate(around) if own not in with_text]
+    return [lines[i] for i in kept], [weights[i] for i in kept], [inside[i] for i in kept]
 
 
 def main_lines(lines: list[str], weights: list[int]) -> list[str]:

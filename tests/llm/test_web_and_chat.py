@@ -83,6 +83,14 @@ def test_main_text_of_a_page():
     assert html_text.extract_text("") == html_text.extract_text("<p") == html_text.extract_text("<nav>x</nav>") == ""
 
 
+def test_adverts_do_not_part_the_text():
+    # Made-up page without an article element.
+    advert = '<div class="ad"><p>Buy!</p></div>'
+    page = (f"<div>Slogan</div><div class=menu><p>Menu</p></div><div><p>Opening.</p>{advert}<p>{'word ' * 80}</p>"
+            f"{advert}{advert}<p>Closing.</p></div><div class=menu><p>Menu</p></div><div>Imprint</div>")
+    assert html_text.extract_text(page) == f"Opening. {'word ' * 80}Closing."
+
+
 def test_pages_keep_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", ""), (None, "u", "<p>Text")], "page_id long, url string, html string")
     assert sorted(r.text for r in html_text.extract_pages(pages).collect()) == ["", "", "Text"]
