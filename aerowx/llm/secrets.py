@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerowx.llm.words import Words, owners, split_words, text_slices
+from aerowx.session import checkpoint_root
 from aerowx.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "tagged")
@@ -237,9 +238,16 @@ def _training_windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def fit_secrets(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_windows: int = SAMPLE_WINDOWS) -> SecretTagger:
     """Fit the random field to pattern matches in a sample of the documents.
 
-    The sample is bounded by both parameters and drawn by hashes, so it does not
-    depend on how the table is stored.
+    Half of the sample is drawn from the documents with matches, however rare,
+    and half of its windows from those that hold a secret. It is bounded by both
+    parameters and drawn by hashes, so it does not depend on how the table is stored.
     """
+    checkpoint_root(docs.sparkSession)
+
+    def matching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            found = [bool(pattern_spans(text)) for text in part.column("text").to_pylist()]
+            yield part.select(["doc_id"]).filter(pa.array(found, pa.bool_()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -248,10 +256,14 @@ def fit_secrets(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_wind
                 [pa.array(list(bits.astype(np.int64)), pa.list_(pa.int64())),
                  pa.array(list(labels.astype(np.int64)), pa.list_(pa.int64()))], ["bits", "labels"])
 
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
-    rows = (sample.mapInArrow(run, "bits array<long>, labels array<long>")
-            .orderBy(F.xxhash64("bits", "labels")).limit(max_windows).toArrow())
+    ids = docs.select("doc_id")
+    matched = docs.select("doc_id", "text").mapInArrow(matching, ids.schema)
+    chosen = [part.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents // 2) for part in (matched, ids)]
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "doc_id")
+              .select("text").mapInArrow(run, "bits array<long>, labels array<long>").checkpoint())
+    secret = F.exists("labels", lambda label: label != OUTSIDE)
+    parts = [sample.where(own).orderBy(F.xxhash64("bits", "labels")).limit(max_windows // 2) for own in (secret, ~secret)]
+    rows = parts[0].union(parts[1]).toArrow()
     shape = (rows.num_rows, 2 * REACH + 1)
     bits, labels = (rows.column(c).combine_chunks().flatten().to_numpy().reshape(shape) for c in ("bits", "labels"))
     return fit_tagger(bits.astype(np.uint32), labels)
