@@ -36,7 +36,7 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 TOP = 2_000
 FILTER_BITS = 28
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 4_000_000
 _RANK_PARTS = 64
 
 # Letters A-Z in lower case; every mark or line end that parts a text is one newline.
@@ -44,7 +44,7 @@ _PIECES = np.arange(256, dtype=np.uint8)
 _PIECES[65:91] += 32
 _PIECES[[*b".,;:!?", *range(0x0A, 0x0E)]] = 0x0A
 
-_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("code", pa.int64()), ("n", pa.int64())])
+_COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 _RUNS = pa.schema([("lang", pa.string()), ("text", pa.string())])
 
 
@@ -76,7 +76,10 @@ def _grams(part: pa.RecordBatch, length: int) -> Grams:
 def _copy_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all spans in a row, and the offsets at which each begins."""
     offsets = np.concatenate([[0], np.cumsum(ends - begins)])
-    return data[np.repeat(begins - offsets[:-1], ends - begins) + np.arange(offsets[-1])], offsets
+    index = np.int32 if max(len(data), offsets[-1]) < 2**31 else np.int64
+    source = np.repeat((begins - offsets[:-1]).astype(index), ends - begins)
+    source += np.arange(len(source), dtype=index)
+    return data[source], offsets
 
 
 def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
@@ -89,19 +92,28 @@ def _count_phrases(relation: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", _SLICE_BYTES):
             found = _grams(part, length)
-            codes, index, counts = np.unique(found.codes, return_index=True, return_counts=True)
+            _, index, counts = np.unique(found.codes, return_index=True, return_counts=True)
             first = found.starts[index]
             spans = _copy_spans(found.words.data, found.words.starts[first], found.words.ends[first + length - 1])
             yield pa.RecordBatch.from_arrays(
-                [part.column("lang").take(pa.array(found.row[first])), _strings(*spans), pa.array(codes.view(np.int64)),
-                 pa.array(counts)], schema=_COUNTS)
+                [part.column("lang").take(pa.array(found.row[first])), _strings(*spans), pa.array(counts)],
+                schema=_COUNTS)
             if length == 1:
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("lang"), pa.nulls(part.num_rows, pa.string()), pa.nulls(part.num_rows, pa.int64()),
-                     pa.array(found.words.counts)], schema=_COUNTS)
+                    [part.column("lang"), pa.nulls(part.num_rows, pa.string()), pa.array(found.words.counts)],
+                    schema=_COUNTS)
 
-    return (relation.mapInArrow(run, "lang string, phrase string, code long, n long")
-            .groupBy("lang", "phrase").agg(F.min("code").alias("code"), F.sum("n").alias("n")))
+    return relation.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _codes(phrases: DataFrame, length: int) -> DataFrame:
+    """The code under which ``_grams`` finds each phrase of ``length`` words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text", _SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([pa.array(_grams(part, length).codes.view(np.int64))], ["code"])
+
+    return phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(run, "code long")
 
 
 def _extendable(relation: DataFrame, frequent: Broadcast, length: int) -> DataFrame:
@@ -149,7 +161,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         counts = _stored(counts, "phrase-counts")
         found.append(counts.select("lang", "phrase", F.when(F.col("phrase").isNull(), 0).otherwise(length).alias("length"), "n"))
         if length < longest:
-            frequent = build_filter(counts.where("phrase is not null"), "code", filter_bits)
+            frequent = build_filter(_codes(counts.where("phrase is not null"), length), "code", filter_bits)
             relation = _stored(_extendable(relation, frequent, length), "phrase-runs")
     return reduce(DataFrame.union, found)
 

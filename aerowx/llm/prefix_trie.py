@@ -124,10 +124,12 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
              .groupBy("node").agg(F.sum("saved").alias("saved_tokens")))
 
     children = nodes.where("parent is not null").groupBy("parent").agg(F.count("*").alias("n_children"))
-    parents = (nodes.join(children.withColumnRenamed("parent", "node"), "node")
-               .select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")))
-    table = (nodes.join(children.withColumnRenamed("parent", "node"), "node", "left").join(saved, "node")
-             .join(parents, "parent", "left")
+    children = _stored(nodes.join(children.withColumnRenamed("parent", "node"), "node")
+                       .select("node", "conv_id", "n_children"), "trie-parents")
+    # Stored parents let adaptive execution split the many children of one node over tasks.
+    parents = children.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    table = (nodes.join(parents, "parent", "left").join(saved, "node")
+             .join(children.select("node", "n_children"), "node", "left")
              .select("node", "conv_id", "depth", "parent_conv_id", "n_convs",
                      F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves", "saved_tokens"))
     return Trie(table, ends.select("node", "conv_id"))
