@@ -36,7 +36,7 @@ COVERED_PERCENT = 80
 SCALE = 2_000_000
 TOP = 2_000
 FILTER_BITS = 28
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 2_000_000
 _RANK_PARTS = 64
 
 # Letters A-Z in lower case; every mark or line end that parts a text is one newline.
