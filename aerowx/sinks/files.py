@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerowx.schemas import LOOKUP_COLUMNS
+from aerowx.sources.delivered import read_by_name
 
 # Part-file folders get no _SUCCESS marker, which tools that merge or
 # concatenate the parts would otherwise read as data.
@@ -60,14 +61,20 @@ def write_libsvm(labeled: DataFrame, path: str) -> str:
     return path
 
 
-def merge_csv_parts(spark: SparkSession, src: str, dst: str) -> str:
-    """Merge a folder of CSV parts (each with a header) into one CSV file with one header.
+def merge_csv_parts(spark: SparkSession, src: str, dst: str, max_files: int = 1, columns: list[str] | None = None,
+                    nested: bool = False) -> str:
+    """Merge CSV files, each with its own header, into at most ``max_files`` files with one header each.
 
-    Values are copied as text, so nothing is reformatted on the way.
+    Values go under their own column's name wherever a file has them, and are
+    copied as text, so nothing is reformatted on the way. A column that a file
+    lacks is null in its rows. If ``columns`` are given, a file with any other
+    column makes the job fail, and earlier output stays. ``nested`` also takes the
+    files of folders below ``src``. Files whose names begin with '_' or '.' (markers,
+    checksums) are skipped.
     """
-    from aerowx.sources.csv import read_csv_parts
-    parts = read_csv_parts(spark, src)
-    parts.coalesce(1).write.mode("overwrite").options(**_NO_MARKER, **_CSV).csv(dst)
+    parts = read_by_name(spark, src, columns, nested=nested)
+    (parts.repartition(max_files).write.mode("overwrite")
+     .options(**_NO_MARKER, **_CSV, escape='"').csv(dst))
     return dst
 
 

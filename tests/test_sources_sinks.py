@@ -124,9 +124,12 @@ def test_keyed_files_select_by_stem(spark, tmp_dir):
     schema = T.StructType([T.StructField("v", T.IntegerType())])
     for rel in ["2017/123.csv", "2017/123.csv.gz.txt", "2017/123", "2018/1234.csv", "2018/123.csv"]:
         _write(f"{tmp_dir}/keyed/{rel}", "v\n1\n")
-    for limit in (10, 0):
-        got = read_keyed_files(spark, f"{tmp_dir}/keyed", ["123", "999"], schema, max_literal_keys=limit)
-        assert got.count() == 3
+    assert read_keyed_files(spark, f"{tmp_dir}/keyed", ["123", "999"], schema).count() == 3
+    assert read_keyed_files(spark, f"{tmp_dir}/keyed", ["nothing"], schema).count() == 0
+    # A file that is not a key's is never opened, however many keys there are.
+    _write(f"{tmp_dir}/keyed/2018/77.csv.gz", "not compressed")
+    many = spark.range(100, 20_100).selectExpr("cast(id as string) as stem")
+    assert read_keyed_files(spark, f"{tmp_dir}/keyed", many, schema).count() == 4
 
 
 def test_union_all_by_position_and_name(spark):
