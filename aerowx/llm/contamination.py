@@ -2,12 +2,14 @@
 
 Each document is searched with windows as long as an item. A window's SimHash is
 looked up among those of the items of that length: fingerprints are cut into
-blocks, and two that differ in few bits must nearly agree in some block, so the
-block tables miss none within the radius. Candidates are verified by the exact
-weighted similarity of their shingles.
+four blocks, and two that differ in few bits must nearly agree in some block, so
+a look-up by block value misses none within the radius. Candidates are verified
+by the exact weighted similarity of their shingles.
 
 An item is similar enough only if the window has most of its shingles, so
-fingerprints are computed only where shingles of the benchmark lie that densely.
+fingerprints are computed only where shingles of the benchmark lie that densely,
+and once for windows with the same shingles. Windows are taken in slices, which
+bounds the memory of a task whatever a text repeats.
 """
 
 from __future__ import annotations
@@ -20,24 +22,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerowx.llm.words import hash_grams, hash_words, split_words, text_slices
+from aerowx.llm.words import hash_grams, hash_words, mix, split_words, text_slices
 from aerowx.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS = 19
 ITEMS_AT_ONCE = 10_000
+ITEM_BYTES_AT_ONCE = 32_000_000
+
+_BLOCKS = 4
+_BLOCK_RADIUS = RADIUS // _BLOCKS
+_STARTS_AT_ONCE = 1 << 15
+_LOOKUPS_AT_ONCE = 1 << 22
 
 # Letters in lower case; ASCII marks part words.
 _PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
-_BYTES_NEAR = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)).astype(np.uint8)
 
 
 def _fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHashes of the runs of ``size`` shingles at ``starts``, as eight bytes each."""
+    """SimHashes of the runs of ``size`` shingles at ``starts``."""
     bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1)
     sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    return np.packbits(2 * (sums[starts + size] - sums[starts]) > size, axis=1)
+    return np.packbits(2 * (sums[starts + size] - sums[starts]) > size, axis=1).view(np.uint64)[:, 0]
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -48,35 +55,57 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(left, right).sum() / max(1, np.maximum(left, right).sum()))
 
 
-class BenchmarkIndex:
-    """Shingles and fingerprints of benchmark items, by item length."""
+class FingerprintIndex:
+    """Fingerprints of equally long items, to be looked up by any block of their bits."""
 
-    def __init__(self, item_ids: list, texts: pa.LargeStringArray):
-        words = split_words(texts, _PLAIN)
-        hashes = hash_words(words)
-        self.items: dict[int, list[tuple]] = defaultdict(list)
-        for i, item_id in enumerate(item_ids):
-            own = hash_grams(hashes[words.first[i]:words.first[i + 1]], SHINGLE)
-            if len(own):
-                self.items[len(own)].append((item_id, own))
-        self.prints = {size: np.concatenate([_fingerprints(s, np.zeros(1, int), size) for _, s in items])
-                       for size, items in self.items.items()}
-        self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for v in self.items.values() for _, s in v)]))
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        self.blocks = []
+        for values in prints.view(np.uint16).reshape(-1, _BLOCKS).T:
+            distinct, counts = np.unique(values, return_counts=True)
+            self.blocks.append((distinct, np.argsort(values, kind="stable"), np.cumsum(counts) - counts, counts))
 
-    def near(self, prints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and items whose fingerprints differ in at most ``RADIUS`` bits.
+    def near(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of the given fingerprints and items that differ in at most ``RADIUS`` bits, in slices.
 
-        Each byte is a block: at most ``RADIUS`` differing bits in eight blocks
-        leave one block with an eighth of them or fewer.
+        At most ``RADIUS`` differing bits leave a block with a quarter of them or fewer.
         """
-        items = self.prints[size]
-        candidates = np.zeros((len(prints), len(items)), bool)
-        for block in range(8):
-            close = _BYTES_NEAR[:, items[:, block]] <= RADIUS // 8
-            candidates |= close[prints[:, block]]
-        window, item = np.nonzero(candidates)
-        bits = np.bitwise_count(prints[window] ^ items[item]).sum(axis=1)
-        return window[bits <= RADIUS], item[bits <= RADIUS]
+        rows = max(1, _LOOKUPS_AT_ONCE // len(self.prints))
+        for begin in range(0, len(prints), rows):
+            part = prints[begin:begin + rows]
+            pairs = []
+            for values, (distinct, order, first, counts) in zip(part.view(np.uint16).reshape(-1, _BLOCKS).T, self.blocks):
+                window, place = np.nonzero(np.bitwise_count(values[:, None] ^ distinct) <= _BLOCK_RADIUS)
+                sizes = counts[place]
+                within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                window, item = np.repeat(window, sizes), order[np.repeat(first[place], sizes) + within]
+                close = np.bitwise_count(part[window] ^ self.prints[item]) <= RADIUS
+                pairs.append(window[close] * len(self.prints) + item[close])
+            found = np.unique(np.concatenate(pairs))
+            yield begin + found // len(self.prints), found % len(self.prints)
+
+
+class ItemIndex:
+    """Benchmark items as bags of shingles of one length."""
+
+    def __init__(self, shingle: int, items: list[tuple[int, np.ndarray]]):
+        self.shingle = shingle
+        self.items: dict[int, list[tuple]] = defaultdict(list)
+        for item_id, own in items:
+            self.items[len(own)].append((item_id, own))
+        self.prints = {size: FingerprintIndex(np.concatenate([_fingerprints(s, np.zeros(1, int), size) for _, s in own]))
+                       for size, own in self.items.items()}
+        self.shingles = np.unique(np.concatenate([own for _, own in items]))
+
+    def _windows(self, shingles: np.ndarray, starts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts and fingerprints of the runs of ``size`` shingles at ``starts``, the first of each bag, in slices."""
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
+        _, first = np.unique(sums[starts + size] - sums[starts], return_index=True)
+        starts = starts[np.sort(first)]
+        for begin in range(0, len(shingles), _STARTS_AT_ONCE):
+            own = starts[slice(*np.searchsorted(starts, [begin, begin + _STARTS_AT_ONCE]))]
+            if len(own):
+                yield own, _fingerprints(shingles[own[0]:own[-1] + size], own - own[0], size)
 
     def search(self, shingles: np.ndarray, known: np.ndarray) -> dict:
         """The best match of each item: ``{item_id: (similarity, first word, words)}``.
@@ -90,40 +119,61 @@ class BenchmarkIndex:
             dense = np.flatnonzero(counts[own:] - counts[:len(counts) - own] >= SIMILARITY * size)
             if not len(dense):
                 continue
-            start, stop = dense[0], dense[-1] + own
-            windows, matches = self.near(_fingerprints(shingles[start:stop], dense - start, own), size)
-            for begin, match in zip(dense[windows], matches):
-                item_id, wanted = items[match]
-                similarity = weighted_similarity(shingles[begin:begin + own], wanted)
-                if similarity >= SIMILARITY and similarity > found.get(item_id, (0,))[0]:
-                    found[item_id] = similarity, int(begin), own + SHINGLE - 1
+            for starts, prints in self._windows(shingles, dense, own):
+                for windows, matches in self.prints[size].near(prints):
+                    for begin, match in zip(starts[windows], matches):
+                        item_id, wanted = items[match]
+                        similarity = weighted_similarity(shingles[begin:begin + own], wanted)
+                        if similarity >= SIMILARITY and similarity > found.get(item_id, (0,))[0]:
+                            found[item_id] = similarity, int(begin), own + self.shingle - 1
         return found
 
-    def search_texts(self, part: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
-        """Row and matches of each text that has any."""
-        words = split_words(part.column("text"), _PLAIN)
-        if not len(self.shingles) or len(words) < SHINGLE:
+    def search_words(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, dict]]:
+        """Row and matches of each text that has any; ``bounds`` are the texts' first words."""
+        if len(hashes) < self.shingle:
             return
-        shingles = hash_grams(hash_words(words), SHINGLE)
+        shingles = hash_grams(hashes, self.shingle)
         place = np.searchsorted(self.shingles, shingles)
         known = self.shingles[np.minimum(place, len(self.shingles) - 1)] == shingles
         totals = np.concatenate([[0], np.cumsum(known)])
-        last = np.minimum(np.maximum(words.first[1:] - SHINGLE + 1, words.first[:-1]), len(shingles))
-        first = np.minimum(words.first[:-1], last)
+        last = np.minimum(np.maximum(bounds[1:] - self.shingle + 1, bounds[:-1]), len(shingles))
+        first = np.minimum(bounds[:-1], last)
         for row in np.flatnonzero(totals[last] - totals[first] >= SIMILARITY * min(self.items)):
             own = slice(first[row], last[row])
             if found := self.search(shingles[own], known[own]):
                 yield int(row), found
 
 
+class BenchmarkIndex:
+    """Benchmark items, apart by shingle length: an item of fewer than five words is one shingle."""
+
+    def __init__(self, item_ids: list, texts: pa.LargeStringArray):
+        words = split_words(texts, _PLAIN)
+        hashes = hash_words(words)
+        items = defaultdict(list)
+        for item_id, begin, end in zip(item_ids, words.first, words.first[1:]):
+            if begin < end:
+                shingle = min(SHINGLE, int(end - begin))
+                items[shingle].append((item_id, hash_grams(hashes[begin:end], shingle)))
+        self.parts = [ItemIndex(shingle, own) for shingle, own in items.items()]
+
+    def search_texts(self, part: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
+        """Row and matches of each text that has any; a row comes once for each shingle length."""
+        words = split_words(part.column("text"), _PLAIN)
+        hashes = hash_words(words)
+        for index in self.parts:
+            yield from index.search_words(hashes, words.first)
+
+
 def benchmark_indexes(items: DataFrame, at_once: int = ITEMS_AT_ONCE) -> Iterator[BenchmarkIndex]:
     """Indexes over all items of ``items(item_id, text)``, about ``at_once`` in each.
 
-    That bounds what the driver and a broadcast hold; a larger benchmark takes
-    more passes over the documents. Items of fewer than five words and null
-    texts are left out.
+    That bounds what the driver and a broadcast hold, as does a bound on the bytes
+    of their texts; a larger benchmark takes more passes over the documents. Texts
+    without words are left out.
     """
-    parts = max(1, -(-items.count() // at_once))
+    size = items.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    parts = max(1, -(-size["rows"] // at_once), -(-(size["bytes"] or 0) // ITEM_BYTES_AT_ONCE))
     for part in range(parts):
         rows = (items.where("text is not null").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
                 .select("item_id", "text").toArrow())
