@@ -46,6 +46,8 @@ _FURNITURE_NAMES = set((
     "navbar navigation newsletter notice notices notification pager pagination popup promo promoted related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget").split())
 _CONTENT = {"article", "main"}
+# An element that holds nearly all text of a page is no furniture, whatever it is called.
+_NEARLY_ALL = 0.95
 
 
 def _is_furniture(tag: str, attributes: str, in_content: bool, by_name: bool) -> bool:
@@ -69,9 +71,14 @@ def _is_furniture(tag: str, attributes: str, in_content: bool, by_name: bool) ->
     return False
 
 
-def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], list[bool]]:
+def text_lines(html: str, by_name: bool = True,
+               spared: frozenset[int] = frozenset()) -> tuple[list[str], list[int], list[bool]]:
     """The page's lines, their weights, and whether each lies in an article or main element.
 
+    Names are a hint only: an element named like furniture (``has-sidebar``) is
+    kept if it holds most of the text and the page's headline or article, or nearly
+    all text. ``spared`` are such elements, by their place in ``html``.
+
     Empty lines stand for furniture and for the edges of containers. Inside an
     article or main element there are none, so nothing parts the article; nor
     does furniture leave any in a container that has text of its own.
@@ -84,6 +91,10 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
     text: list[str] = []
     weight = links = content = skipped = 0
     open_tags: list[tuple[str, bool, int]] = []
+    # Text of each outermost element that only its name makes furniture, and those with a headline or article.
+    held: dict[int, int] = {}
+    headed: set[int] = set()
+    named, by_tag = 0, 0
 
     def end_line(gap: bool, furniture: bool = False) -> None:
         nonlocal weight
@@ -99,10 +110,11 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
         weight = 0
 
     def close(index: int) -> None:
-        nonlocal skipped, links, content, container
+        nonlocal skipped, links, content, container, by_tag
         container = open_tags[index][2]
         for tag, furniture, _ in open_tags[index:]:
             skipped -= furniture
+            by_tag -= furniture and tag in _FURNITURE
             links -= tag == "a"
             content -= tag in _CONTENT
         del open_tags[index:]
@@ -121,13 +133,21 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
             piece = html[place:match.start()]
             text.append(piece)
             weight += 0 if links else len(piece.strip())
+        elif skipped and not by_tag and not links:
+            held[named] += len(html[place:match.start()].strip())
         place = match.end()
         ending, tag, attributes = match[2], match[3], match[4]
         if not tag:
             continue
         tag = tag.lower()
         single = tag in _VOID or attributes.endswith("/")
-        furniture = not ending and not single and _is_furniture(tag, attributes, content > 0, by_name)
+        furniture = (not ending and not single and match.start() not in spared
+                     and _is_furniture(tag, attributes, content > 0, by_name))
+        if furniture and not skipped:
+            named = match.start()
+            held[named] = 0
+        elif skipped and not by_tag and tag in ("h1", "article", "main"):
+            headed.add(named)
         if tag in _BLOCKS:
             end_line(tag not in _FLOWING, furniture)
         if ending:
@@ -141,6 +161,7 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
             continue
         open_tags.append((tag, furniture, container))
         skipped += furniture
+        by_tag += furniture and tag in _FURNITURE
         if not skipped and tag in _BLOCKS - _FLOWING:
             containers += 1
             container = containers
@@ -150,6 +171,10 @@ def text_lines(html: str, by_name: bool = True) -> tuple[list[str], list[int], l
         text.append(html[place:])
         weight += 0 if links else len(html[place:].strip())
     end_line(False)
+    total = sum(weights) + sum(held.values())
+    wrappers = {start for start, size in held.items() if size > (0.5 if start in headed else _NEARLY_ALL) * total}
+    if wrappers:
+        return text_lines(html, by_name, spared | wrappers)
     kept = [i for i, own in enumerate(around) if own not in with_text]
     return [lines[i] for i in kept], [weights[i] for i in kept], [inside[i] for i in kept]
 

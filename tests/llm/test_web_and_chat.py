@@ -91,6 +91,24 @@ def test_adverts_do_not_part_the_text():
     assert html_text.extract_text(page) == f"Opening. {'word ' * 80}Closing."
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "layout-nav-left", "content"])
+def test_names_of_wrappers_do_not_cost_the_article(name):
+    # Made-up pages.
+    opening, closing = "Opening words of the story. " * 5, "More of the story. " * 5
+    page = (f'<div class="{name}"><div class="nav-right"><h1>Headline</h1><p>{opening}<p>{closing}</div>'
+            '<div class="sidebar"><p>Seen elsewhere</div></div><div>Imprint</div>')
+    assert html_text.extract_text(page) == f"Headline {opening}{closing}".strip()
+    comments = f'<div><h1>Headline</h1><p>{opening}</div><div class="comments">{"<p>I liked it. " * 40}</div>'
+    assert html_text.extract_text(comments) == f"Headline {opening}".strip()
+
+
+def test_lines_alone_tell_article_from_menu_and_footer():
+    story = [f"Part {i} of a story that goes on for a while, as stories about rivers do when there is time." for i in range(6)]
+    page = (f"<div><ul>{'<li><a href=x>Somewhere</a>' * 8}</ul></div><div><div>{'</div><div>'.join(story)}</div></div>"
+            f"<div></div><div><div>Some street 5</div><div>All rights</div></div>")
+    assert html_text.extract_text(page) == " ".join(story)
+
+
 def test_pages_keep_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", ""), (None, "u", "<p>Text")], "page_id long, url string, html string")
     assert sorted(r.text for r in html_text.extract_pages(pages).collect()) == ["", "", "Text"]
