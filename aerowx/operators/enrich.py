@@ -77,9 +77,9 @@ def lookup_for(lookup: DataFrame, end: str, keep_coordinates: bool = False) -> D
                          F.col("station_dist").alias(f"{end}_STATION_DIST"), *coords)
 
 
-def weather_for(weather: DataFrame, end: str) -> DataFrame:
-    """Pruned weather renamed for one end of a flight, keyed by station and flight date."""
-    return weather.select(F.col("STATION").alias(f"{end}_STATION"), F.col("DATE").alias("FL_DATE"),
+def weather_for(weather: DataFrame, end: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Pruned weather renamed for one end of a flight, keyed by station, flight date and the columns ``by``."""
+    return weather.select(F.col("STATION").alias(f"{end}_STATION"), F.col("DATE").alias("FL_DATE"), *by,
                           *[F.col(m).alias(f"{end}_{m}") for m in MEASURES])
 
 
@@ -106,9 +106,9 @@ def attach_stations(flights: DataFrame, lookup: DataFrame, small: bool | None =
     return out
 
 
-def attach_weather(flights: DataFrame, weather: DataFrame, end: str) -> DataFrame:
-    """Inner-join every weather row of ``<END>_STATION`` on the flight date."""
-    return flights.join(weather_for(weather, end), [f"{end}_STATION", "FL_DATE"], "inner")
+def attach_weather(flights: DataFrame, weather: DataFrame, end: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Inner-join every weather row of ``<END>_STATION`` on the flight date, and on the columns ``by`` of both."""
+    return flights.join(weather_for(weather, end, by), [f"{end}_STATION", "FL_DATE", *by], "inner")
 
 
 def used_weather(weather: DataFrame, lookup: DataFrame, small: bool | None = None) -> DataFrame:
@@ -141,12 +141,13 @@ def flights_with_origin_weather(flights: DataFrame, lookup: DataFrame, weather:
 
 
 def with_both_weathers(located: DataFrame, origin_weather: DataFrame, dest_weather: DataFrame,
-                       keep: tuple[str, ...] = ()) -> DataFrame:
+                       keep: tuple[str, ...] = (), by: tuple[str, ...] = ()) -> DataFrame:
     """Flights that have stations at both ends, with the day's weather there, as cleaned enriched rows.
 
-    The columns named in ``keep`` follow the 38 enriched ones.
+    The columns named in ``keep`` follow the 38 enriched ones. ``by`` are further
+    columns in which flights and weather must agree.
     """
-    out = attach_weather(attach_weather(located, origin_weather, "ORIGIN"), dest_weather, "DEST")
+    out = attach_weather(attach_weather(located, origin_weather, "ORIGIN", by), dest_weather, "DEST", by)
     out = out.withColumn("DATE", F.col("FL_DATE"))
     return replace_sentinels(clean_causes(out), sentinel_columns()).select(*ENRICHED_COLUMNS, *keep)
 

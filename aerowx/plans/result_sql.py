@@ -398,3 +398,49 @@ SELECT airport, count(*) FILTER (leaves = 1) AS departures, count(*) FILTER (lea
        (count(*) FILTER (cancelled) + count(minutes)) / count(*) AS disrupted_share
 FROM marked GROUP BY airport
 """
+
+
+def _measured(m: str) -> str:
+    value = f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END"
+    if m in ("GUST", "SNDP"):
+        return f"CASE WHEN {m} = 999.9 THEN 0.0 ELSE {value} END"
+    code = 999.9 if m in ("VISIB", "WDSP", "MXSPD") else 99.99 if m == "PRCP" else 9999.9
+    shifted = f"WHEN {m} >= 0 AND {m} < 100 THEN {m} + 1000 " if m == "STP" else ""
+    return f"CASE WHEN {m} = {code} THEN NULL {shifted}ELSE {value} END"
+
+
+# Every airport against every station and day, one measure after the other.
+_COMPLETE_CTES = _CATALOG_CTES + f""",
+flown AS MATERIALIZED (
+    SELECT DISTINCT airport FROM airports WHERE airport IN (SELECT ORIGIN FROM flights UNION SELECT DEST FROM flights)
+),
+distances AS MATERIALIZED (
+    SELECT airport, station, min({{'km': 6371.0 * 2 * atan2(sqrt(least(h, 1.0)), sqrt(1 - least(h, 1.0))), 'ord': station_ord}}) AS place
+    FROM pair_a WHERE airport IN (SELECT airport FROM flown) GROUP BY ALL
+),
+station_days AS MATERIALIZED (
+    SELECT STATION AS station, DATE, {", ".join(f"max({_measured(m)}) AS {m}" for m in _MEASURES)}
+    FROM weather_daily GROUP BY ALL
+),
+complete_weather AS MATERIALIZED (
+    SELECT f.airport, d.DATE, {", ".join(f"n.{m}.v AS {m}" for m in _MEASURES)},
+           greatest({", ".join(f"n.{m}.km" for m in _MEASURES)}) AS max_km
+    FROM flown f CROSS JOIN (SELECT DISTINCT DATE FROM weather_daily) d
+    LEFT JOIN (SELECT airport, DATE,
+                      {", ".join(f"min({{'km': place.km, 'ord': place.ord, 'v': {m}}}) FILTER ({m} IS NOT NULL) AS {m}" for m in _MEASURES)}
+               FROM distances JOIN station_days USING (station) GROUP BY ALL) n
+    ON n.airport = f.airport AND n.DATE = d.DATE
+)"""
+
+COMPLETE_WEATHER_SQL = f"WITH {_COMPLETE_CTES} SELECT * FROM complete_weather"
+
+FLIGHTS_ONCE_SQL = f"""
+WITH {_COMPLETE_CTES},
+once AS MATERIALIZED (
+    SELECT DISTINCT * EXCLUDE (source_file) FROM flights
+    WHERE CANCELLED = 0 AND ORIGIN IN (SELECT airport FROM airports) AND DEST IN (SELECT airport FROM airports)
+)
+SELECT FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, CRS_DEP_TIME, ORIGIN, DEST, {_cause("WEATHER_DELAY")} AS WEATHER_DELAY,
+       {", ".join(f"{e}.{m} AS {n}_{m}" for e, n in (("o", "ORIGIN"), ("d", "DEST")) for m in _MEASURES)}
+FROM once LEFT JOIN complete_weather o ON o.airport = ORIGIN AND o.DATE = FL_DATE
+LEFT JOIN complete_weather d ON d.airport = DEST AND d.DATE = FL_DATE"""
