@@ -36,3 +36,11 @@ def test_saved_forest_scores_every_labeled_row(spark, small_dir):
 def test_tree_sweep_has_every_point(spark, small_dir, monkeypatch, grid):
     monkeypatch.setattr(training.rf, "TREES_GRID", grid)
     assert [r[0] for r in training.sweep_forest_trees(spark, small_dir).collect()] == grid
+
+
+def test_lead_times_share_one_split(spark, small_dir):
+    from aerowx.plans.measured_weather import forest_error_by_lead_time
+    rows = forest_error_by_lead_time(spark, small_dir).collect()
+    assert [r["lead_days"] for r in rows] == [0, 1, 2, 3]
+    assert len({(r["train_rows"], r["test_rows"], r["mean_rmse"]) for r in rows}) == 1
+    assert rows[0]["rmse"] < rows[0]["mean_rmse"]
