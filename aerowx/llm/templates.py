@@ -6,6 +6,9 @@
     {% generation %} ... {% endgeneration %}  text that a model should learn
     {# comment #}
 
+A minus inside an opening or closing mark (``{%-``, ``-}}``) drops the white space
+before or behind it.
+
 Expressions have strings, integers, ``true``, ``false``, ``none``, names,
 ``a.b`` and ``a['b']``, ``value | filter``, ``+``, ``==``, ``!=``, ``not``,
 ``and`` and ``or``. Templates are safe to take from others: they can read the
@@ -19,7 +22,8 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-_PART = re.compile(r"\{\{(.*?)\}\}|\{%-?(.*?)-?%\}|\{#.*?#\}", re.S)
+# A part ends with the mark that it began with: ``{{ }}``, ``{% %}`` or ``{# #}``.
+_PART = re.compile(r"\{(?:(?P<kind>[%#])|\{)(?P<before>-?)(?P<inside>.*?)(?P<after>-?)(?(kind)(?P=kind)|\})\}", re.S)
 _TOKEN = re.compile(r"""\s*(?:('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(\d+)|([A-Za-z_]\w*)|(==|!=|[+|.()\[\]]))""")
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
 _CONSTANTS = {"true": True, "false": False, "none": None}
@@ -139,15 +143,15 @@ class _Expression:
 
 def parse(source: str) -> Node:
     """The syntax tree of a template."""
-    parts, place = [], 0
+    parts, place, trim = [], 0, False
     for match in _PART.finditer(source):
-        parts.append(("text", source[place:match.start()]))
-        if match[1] is not None:
-            parts.append(("value", match[1]))
-        elif match[2] is not None:
-            parts.append(("tag", match[2].strip()))
-        place = match.end()
-    parts.append(("text", source[place:]))
+        text = source[place:match.start()]
+        text = text.lstrip() if trim else text
+        parts.append(("text", text.rstrip() if match["before"] else text))
+        if match["kind"] != "#":
+            parts.append(("tag" if match["kind"] else "value", match["inside"].strip()))
+        place, trim = match.end(), bool(match["after"])
+    parts.append(("text", source[place:].lstrip() if trim else source[place:]))
     node, end = _block(parts, ())
     if end:
         raise TemplateError(f"unexpected {end!r}")

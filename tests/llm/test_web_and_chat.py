@@ -131,6 +131,25 @@ def test_templates_fold_constants_and_mark_generation():
         (">", False), ("A", True), (",", False), ("B", True)]
 
 
+def test_marks_trim_white_space():
+    # The layout of common chat templates, with made-up turns.
+    source = """
+{%- for m in messages -%}
+    {%- if m.role == 'user' %}
+        {{- '[INST] ' + m.content + ' [/INST]' }}
+    {%- else %}
+        {% generation -%} {{ m['content'] -}}   {#- nothing -#}   {% endgeneration -%}
+    {% endif %}
+{%- endfor -%}
+"""
+    turns = [{"role": "user", "content": " hi "}, {"role": "assistant", "content": "ok"}]
+    render = templates.compile_template(source)
+    text = "".join(segment[0] for segment in render({"messages": turns}) if segment)
+    assert text == "[INST]  hi  [/INST]\n        ok"
+    plain = templates.compile_template("a {{ 'b' }} {% if true %} c {% endif %} d")
+    assert "".join(segment[0] for segment in plain({}) if segment) == "a b  c  d"
+
+
 @pytest.mark.parametrize("source", ["{% for x %}", "{{ a b }}", "{% if a %}", "{{ a | nothing }}", "{% endfor %}", "{{ (a }}"])
 def test_faulty_templates_are_refused(source):
     with pytest.raises(templates.TemplateError):
