@@ -3,15 +3,16 @@
 Every document gets a 64-bit majority fingerprint of its word shingles. Equal
 fingerprints are grouped first, so a text copied a million times is compared
 once. The distinct fingerprints are then cut into tiles of equal population
-counts (one count for each 16-bit quarter): the counts of two fingerprints
-differ by at most as many bits as the fingerprints do, so only tile pairs whose
-counts lie within the radius are compared, by exclusive-or and bit counts.
+counts (one count for each 16-bit part): the counts of two fingerprints differ by
+at most as many bits as the fingerprints do, so only tile pairs whose counts lie
+within the radius are compared, by exclusive-or and bit counts. Large tables count
+the bits of smaller parts, which makes more and finer tiles: what a fingerprint is
+compared with then grows much slower than the table. Any parts give the same links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 
 from aerowx.llm.components import connected_components
 from aerowx.llm.words import text_slices
+from aerowx.operators.joins import broadcast_if_small
 from aerowx.session import checkpoint_root
 from aerowx.sources.tables import read_table
 
 HASH_SEED = 42
 TILE_ROWS = 4096
+# Distinct fingerprints above which bits are counted in this many parts.
+PARTS = ((0, 4), (16_000_000, 8))
 _SHINGLES_AT_ONCE = 100_000
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # One byte lane for each bit of a byte: lane i holds bit i, so lanes add up to bit counts.
@@ -80,17 +84,19 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             .mapInArrow(run, "doc_id long, version long, fingerprint long"))
 
 
-def _quarter_counts(column: str) -> Column:
-    """The population counts of a fingerprint's four 16-bit quarters as one number, base 32."""
-    quarters = [F.bit_count(F.shiftrightunsigned(column, 16 * i).bitwiseAND(F.lit(0xFFFF))) for i in range(4)]
-    return sum((q.cast("int") * 32 ** i for i, q in enumerate(quarters)), F.lit(0))
+def _part_counts(column: str, parts: int) -> Column:
+    """The population counts of a fingerprint's equal parts as one number, base 32."""
+    bits = 64 // parts
+    counts = [F.bit_count(F.shiftrightunsigned(column, bits * i).bitwiseAND(F.lit((1 << bits) - 1))) for i in range(parts)]
+    return sum((c.cast("long") * 32 ** i for i, c in enumerate(counts)), F.lit(0).cast("long"))
 
 
-def _offsets(radius: int) -> list[int]:
+def _offsets(radius: int, parts: int) -> list[int]:
     """Differences between the keys of tiles to compare, one of each opposite pair."""
-    steps = product(range(-radius, radius + 1), repeat=4)
-    near = [s for s in steps if sum(map(abs, s)) <= radius]
-    return sorted({key for s in near if (key := sum(d * 32 ** i for i, d in enumerate(s))) >= 0})
+    steps = [(radius, 0)]  # what is left of the radius, and the key's difference so far
+    for i in range(parts):
+        steps = [(left - abs(d), key + d * 32 ** i) for left, key in steps for d in range(-left, left + 1)]
+    return sorted({key for _, key in steps if key >= 0})
 
 
 def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,15 +137,17 @@ def fingerprint_links(prints: DataFrame, radius: int, tile_rows: int = TILE_ROWS
     returns a spanning forest of its close pairs, so a dense cluster gives as
     many links as it has members, not as many as it has pairs.
     """
-    keyed = prints.select("fingerprint", _quarter_counts("fingerprint").alias("key"))
-    # At most 17 ** 4 keys exist; a crowded key is dealt over several tiles.
-    sizes = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("parts"))
-    tiles = (keyed.join(F.broadcast(sizes), "key")
+    n = prints.count()
+    parts = next(parts for least, parts in reversed(PARTS) if n >= least)
+    keyed = prints.select("fingerprint", _part_counts("fingerprint", parts).alias("key"))
+    # A crowded key is dealt over several tiles; the others need no entry.
+    sizes = (keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("parts")).where("parts > 1"))
+    tiles = (keyed.join(broadcast_if_small(sizes), "key", "left").fillna(1, "parts")
              .groupBy("key", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int").alias("part"))
              .agg(F.collect_list("fingerprint").alias("members"))
              .select(F.struct("key", "part").alias("tile"), "members").checkpoint())
     names = tiles.select("tile")
-    near = (names.select(F.col("tile").alias("left"), F.explode(F.array(*map(F.lit, _offsets(radius)))).alias("step"))
+    near = (names.select(F.col("tile").alias("left"), F.explode(F.array(*[F.lit(o).cast('long') for o in _offsets(radius, parts)])).alias("step"))
             .withColumn("key", F.col("left.key") + F.col("step"))
             .join(names.select(F.col("tile").alias("right"), F.col("tile.key").alias("key")), "key")
             .where("step > 0 or left.part <= right.part"))
@@ -164,7 +172,7 @@ def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """The fingerprints of ``docs`` with ``root``, the least fingerprint of their group."""
     checkpoint_root(docs.sparkSession)
     prints = fingerprints(docs, shingle).checkpoint()
-    distinct = prints.select("fingerprint").distinct()
+    distinct = prints.select("fingerprint").distinct().checkpoint()
     roots = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
