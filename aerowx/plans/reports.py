@@ -124,13 +124,17 @@ def storm_flag(frshtt):
 
 def storm_flag_delay_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather delay on days with thunder or snow reported at the origin against other days."""
-    lookup, wx = lookup_frame(spark, data_dir), tables.weather_daily(spark, data_dir)
-    e = ops.enrich(tables.flights(spark, data_dir), lookup, wx).select("ORIGIN_STATION", "DATE", "WEATHER_DELAY")
-    used = lookup.select(F.col("station").alias("ORIGIN_STATION")).distinct()
-    flags = (wx.select(F.col("STATION").alias("ORIGIN_STATION"), "DATE", "FRSHTT")
-             .join(broadcast_if_small(used), "ORIGIN_STATION", "left_semi"))
-    joined = e.join(broadcast_if_small(flags), ["ORIGIN_STATION", "DATE"])
-    return _flag_summary(joined.withColumn("flag", storm_flag(F.col("FRSHTT"))), "flag")
+    lookup = lookup_frame(spark, data_dir)
+    flights = ops.uncancelled(tables.flights(spark, data_dir)).select("FL_DATE", "ORIGIN", "DEST", "WEATHER_DELAY")
+    used = broadcast_if_small(lookup.select(F.col("station").alias("STATION")).distinct())
+    wx = broadcast_if_small(tables.weather_daily(spark, data_dir).select("STATION", "DATE", "FRSHTT")
+                            .join(used, "STATION", "left_semi"))
+    # The flags come from the weather row that the enrichment joins at the origin, so rows multiply as they do there.
+    origin = wx.select(F.col("STATION").alias("ORIGIN_STATION"), F.col("DATE").alias("FL_DATE"), "FRSHTT")
+    dest = wx.select(F.col("STATION").alias("DEST_STATION"), F.col("DATE").alias("FL_DATE"))
+    joined = (ops.attach_stations(flights, lookup).join(origin, ["ORIGIN_STATION", "FL_DATE"])
+              .join(dest, ["DEST_STATION", "FL_DATE"]))
+    return _flag_summary(ops.clean_causes(joined, ["WEATHER_DELAY"]).withColumn("flag", storm_flag(F.col("FRSHTT"))), "flag")
 
 
 def approx_weather_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

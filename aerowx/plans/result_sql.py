@@ -294,10 +294,11 @@ GROUP BY bucket""")
 STORM_LIFT_SQL = _with(_ENRICH_CTES, """
 SELECT flag, count(*)::BIGINT AS flights, count(*) FILTER (WHERE WEATHER_DELAY > 0)::BIGINT AS delayed,
        avg(WEATHER_DELAY) AS mean_minutes
-FROM (SELECT e.WEATHER_DELAY,
+FROM (SELECT CASE WHEN f.WEATHER_DELAY IS NULL OR isnan(f.WEATHER_DELAY) THEN 0.0 ELSE f.WEATHER_DELAY END AS WEATHER_DELAY,
              CASE WHEN substr(w.FRSHTT, 5, 1) = '1' THEN 'thunder'
                   WHEN substr(w.FRSHTT, 3, 1) = '1' THEN 'snow' ELSE 'none' END AS flag
-      FROM enriched e JOIN weather_daily w ON w.STATION = e.ORIGIN_STATION AND w.DATE = e.DATE)
+      FROM with_stations f JOIN weather_daily w ON w.STATION = f.ORIGIN_STATION AND w.DATE = f.FL_DATE
+      JOIN weather_daily d ON d.STATION = f.DEST_STATION AND d.DATE = f.FL_DATE)
 GROUP BY flag""")
 
 _FLIGHT_COLUMNS = [
