@@ -2,14 +2,20 @@
 
 Spark has no spatial join, and comparing every airport with every station is
 quadratic. Instead both sides become points on the unit sphere, bucketed into
-cubes of side ``s``; each airport is equi-joined to the stations of its 27
-neighbouring cubes. Every station whose straight-line (chord) distance is
-below ``s`` lies in those cubes, so when the best candidate is closer than
-``s`` it is the true nearest station, ties included. Airports without such a
-candidate go to the next round with a larger cube; once ``s`` exceeds the
-sphere's diameter every station is a neighbour, so the result is exact and no
-radius limit applies. Each round is stored as a table in the shared work
-folder, so a lost executor never replays earlier rounds.
+cubes, and airports are equi-joined to the stations of the 27 cubes around them.
+
+The exact match lets cubes split where stations crowd: every level halves the
+cube side, and each airport takes the finest level at which its own cube still
+holds a station. That station is at most a cube's diagonal away, so the 27 cubes
+of the next coarser level hold the nearest one, ties included. An airport in a
+dense city thus searches a few streets and one on an island an ocean, in the same
+pass. At the coarsest level all cubes are neighbours, so no radius limit applies.
+
+The approximate match uses one cube size for the whole globe. A match closer than
+the cube side is final; the other airports go to the next round with a larger one.
+
+Results are stored as tables in the shared work folder, so a lost executor never
+replays earlier work.
 
 Ties (equal distance) go to the station with the least ``station_ord``, the
 catalog line. Every airport row (``line_no``) gets its own match, so repeated
@@ -20,7 +26,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerowx.functions.geo import haversine_km, km_for_chord, unit_vector
@@ -32,6 +38,8 @@ AIRPORTS_PER_TASK = 2_000
 STATION_BROADCAST_ROWS = 2_000_000
 # Relative margin on the acceptance radius that absorbs rounding of the vectors.
 _EXACT_MARGIN = 1e-7
+# Cube sides of the exact match run from 4 (the whole globe) to 4 / 2 ** 18 (about 100 m).
+_LEVELS = 19
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 
 
@@ -57,55 +65,50 @@ def _start_chord(station_count: int) -> float:
     return min(2.5, max(1e-4, 4.0 * math.sqrt(4.0 * math.pi / station_count)))
 
 
-def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float,
-                 start: float | None, by: tuple[str, ...] = ()) -> DataFrame:
-    """Run the growing-cube rounds; ``accept(dist_col, s)`` decides when a match is final.
-
-    Both sides have the columns ``by``, and only rows that agree in them are matched.
-    """
+def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float) -> DataFrame:
+    """Run the growing-cube rounds; ``accept(dist_col, s)`` decides when a match is final."""
     spark = airports.sparkSession
     folder = job_folder(spark, "nearest-station")
 
     st = _with_vector(stations, "s_lat", "s_lon").select(
-        *by, "station_ord", "station", "s_lat", "s_lon", "_x", "_y", "_z").persist()
+        "station_ord", "station", "s_lat", "s_lon", "_x", "_y", "_z").persist()
     ap = _with_vector(airports, "a_lat", "a_lon").select(
-        *by, "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
+        "line_no", "airport", "a_lat", "a_lon", "_x", "_y", "_z").persist()
 
     # One job counts both sides and fills both caches.
     sizes = (st.select(F.lit(1).alias("_s"), F.lit(0).alias("_a"))
              .unionByName(ap.select(F.lit(0).alias("_s"), F.lit(1).alias("_a")))
              .agg(F.sum("_s").alias("s"), F.sum("_a").alias("a")).first())
     n_stations, n_remaining = int(sizes["s"] or 0), int(sizes["a"] or 0)
-    groups = max(1, st.select(*by).distinct().count()) if by else 1
-    s = start if start is not None else _start_chord(n_stations // groups)
+    s = _start_chord(n_stations)
     # Airports are clustered by line_no up front, so the candidate pairs (made
     # next to them by a broadcast of the bounded station side) are reduced to
     # one match per airport without shuffling the pairs.
     small_stations = n_stations <= STATION_BROADCAST_ROWS
-    remaining = ap.repartition(_airport_partitions(spark, n_remaining), "line_no", *by)
+    remaining = ap.repartition(_airport_partitions(spark, n_remaining), "line_no")
     done: list[DataFrame] = []
     while True:
         final = s > 2.0
         cx, cy, cz = _cells(s)
-        st_cells = st.select(*by, "station_ord", "station", "s_lat", "s_lon",
+        st_cells = st.select("station_ord", "station", "s_lat", "s_lon",
                              cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))
         offsets = F.explode(F.array(*[F.array(F.lit(i), F.lit(j), F.lit(k)) for i, j, k in _OFFSETS]))
         ap_cells = (remaining
-                    .select(*by, "line_no", "airport", "a_lat", "a_lon",
+                    .select("line_no", "airport", "a_lat", "a_lon",
                             cx.alias("_cx"), cy.alias("_cy"), cz.alias("_cz"), offsets.alias("_o"))
-                    .select(*by, "line_no", "airport", "a_lat", "a_lon",
+                    .select("line_no", "airport", "a_lat", "a_lon",
                             (F.col("_cx") + F.col("_o")[0]).alias("cx"),
                             (F.col("_cy") + F.col("_o")[1]).alias("cy"),
                             (F.col("_cz") + F.col("_o")[2]).alias("cz")))
-        pairs = ap_cells.join(F.broadcast(st_cells) if small_stations else st_cells, [*by, "cx", "cy", "cz"])
+        pairs = ap_cells.join(F.broadcast(st_cells) if small_stations else st_cells, ["cx", "cy", "cz"])
         dist = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("s_lat"), F.col("s_lon"))
         best = (pairs
-                .select(*by, "line_no", "airport", "a_lat", "a_lon",
+                .select("line_no", "airport", "a_lat", "a_lon",
                         F.struct(dist.alias("station_dist"), "station_ord", "station",
                                  "s_lat", "s_lon").alias("m"))
-                .groupBy(*by, "line_no", "airport", "a_lat", "a_lon")
+                .groupBy("line_no", "airport", "a_lat", "a_lon")
                 .agg(F.min("m").alias("m"))
-                .select(*by, "line_no", "airport", "a_lat", "a_lon", "m.station", "m.station_ord",
+                .select("line_no", "airport", "a_lat", "a_lon", "m.station", "m.station_ord",
                         "m.s_lat", "m.s_lon", "m.station_dist"))
         ok = F.lit(True) if final else accept(F.col("station_dist"), s)
         path = f"{folder}/round={len(done)}"
@@ -119,7 +122,7 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
         n_remaining -= best.count()
         if n_remaining == 0:
             break
-        remaining = remaining.join(best.select("line_no", *by), ["line_no", *by], "left_anti")
+        remaining = remaining.join(best.select("line_no"), "line_no", "left_anti")
         s *= growth
     st.unpersist()
     ap.unpersist()
@@ -129,17 +132,54 @@ def _grid_rounds(airports: DataFrame, stations: DataFrame, accept, growth: float
     return result
 
 
-def nearest_station(airports: DataFrame, stations: DataFrame, growth: float = 4.0,
-                    start_chord: float | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+def _with_cube(points: DataFrame, around: bool = False) -> DataFrame:
+    """``cube``: the cube of the row's ``level`` that holds its point, as one number.
+
+    With ``around``, each row comes 27 times, with that cube and all beside it.
+    """
+    steps = [F.lit(0)] * 3
+    if around:
+        points = points.withColumn("_o", F.explode(F.array(*(F.array(*map(F.lit, o)) for o in _OFFSETS))))
+        steps = [F.col("_o")[i] for i in range(3)]
+    code = F.col("level").cast("long")
+    for axis, step in zip(("_x", "_y", "_z"), steps):
+        code = code * (1 << 18) + F.floor(F.col(axis) * F.pow(F.lit(2.0), "level") / 4.0).cast("long") + step + (1 << 17)
+    return points.withColumn("cube", code).drop("_x", "_y", "_z", "_o")
+
+
+def candidate_stations(airports: DataFrame, stations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Every airport row beside the stations among which its nearest one is; columns as in ``nearest_station``."""
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))).alias("level")
+    hint = F.broadcast if stations.count() * _LEVELS <= STATION_BROADCAST_ROWS else lambda side: side
+    st = _with_cube(_with_vector(stations, "s_lat", "s_lon").select("*", levels)).drop("level")
+    ap = _with_vector(airports, "a_lat", "a_lon")
+    finest = (_with_cube(ap.select(*by, "line_no", "_x", "_y", "_z", levels))
+              .join(hint(st.select(*by, "cube").distinct()), [*by, "cube"], "left_semi")
+              .groupBy(*by, "line_no").agg(F.max("level").alias("finest")))
+    level = F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0))
+    searched = _with_cube(ap.join(finest, [*by, "line_no"], "left").withColumn("level", level), around=True)
+    return (searched.select(*by, "line_no", "airport", "a_lat", "a_lon", "cube")
+            .join(hint(st.select(*by, "station_ord", "station", "s_lat", "s_lon", "cube")), [*by, "cube"]).drop("cube"))
+
+
+def nearest_station(airports: DataFrame, stations: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The exact nearest station of every airport row.
 
     ``airports``: ``line_no, airport, a_lat, a_lon``; ``stations``:
     ``station_ord, station, s_lat, s_lon``. Returns ``line_no, airport, a_lat,
-    a_lon, station, station_ord, s_lat, s_lon, station_dist`` (km).
+    a_lon, station, station_ord, s_lat, s_lon, station_dist`` (km). If both sides
+    have columns ``by``, only rows that agree in them are matched.
     """
-    def accept(dist, s):
-        return dist < F.lit(km_for_chord(s) * (1.0 - _EXACT_MARGIN))
-    return _grid_rounds(airports, stations, accept, growth, start_chord, by)
+    path = job_folder(airports.sparkSession, "nearest-station")
+    dist = haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("s_lat"), F.col("s_lon"))
+    keys = [*by, "line_no", "airport", "a_lat", "a_lon"]
+    stations = stations.persist()
+    (candidate_stations(airports, stations, by)
+     .groupBy(*keys).agg(F.min(F.struct(dist.alias("station_dist"), "station_ord", "station", "s_lat", "s_lon")).alias("m"))
+     .select(*keys, "m.station", "m.station_ord", "m.s_lat", "m.s_lon", "m.station_dist")
+     .write.mode("overwrite").parquet(path))
+    stations.unpersist()
+    return airports.sparkSession.read.parquet(path)
 
 
 def approx_nearest_station(airports: DataFrame, stations: DataFrame, eps: float = 0.01,
@@ -152,4 +192,4 @@ def approx_nearest_station(airports: DataFrame, stations: DataFrame, eps: float
     """
     def accept(dist, s):
         return dist <= F.lit((1.0 + eps) * km_for_chord(s) * (1.0 - _EXACT_MARGIN) + floor_km)
-    return _grid_rounds(airports, stations, accept, growth, None)
+    return _grid_rounds(airports, stations, accept, growth)

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from aerowx.operators.nearest import approx_nearest_station, nearest_station
+from aerowx.operators.nearest import approx_nearest_station, candidate_stations, nearest_station
 
 R = 6371.0
 
@@ -84,3 +84,26 @@ def test_approx_within_bound(spark):
         true_d = _dist(la, lo, *pos[r["station_ord"]])
         assert r["station_dist"] == pytest.approx(true_d, rel=1e-9, abs=1e-9)
         assert r["station_dist"] <= (1 + eps) * want[r["line_no"]][0] + floor_km + 1e-9
+
+
+def test_candidates_stay_few_where_stations_crowd(spark):
+    rng = random.Random(5)
+    stations = [(i, f"S{i}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(300)]
+    stations += [(i, f"C{i}", 48 + rng.gauss(0, 0.2), 2 + rng.gauss(0, 0.2)) for i in range(300, 30_300)]
+    airports = [(i, "CTY", 48 + rng.gauss(0, 0.2), 2 + rng.gauss(0, 0.2)) for i in range(40)]
+    airports += [(i, "FAR", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(40, 50)]
+    a = spark.createDataFrame(airports, "line_no long, airport string, a_lat double, a_lon double")
+    s = spark.createDataFrame(stations, "station_ord long, station string, s_lat double, s_lon double")
+    counts = candidate_stations(a, s).where("airport = 'CTY'").groupBy("line_no").count().collect()
+    assert len(counts) == 40 and max(r["count"] for r in counts) < 1000
+    want = _brute(airports, stations)
+    assert {r.line_no: r.station_ord for r in nearest_station(a, s).collect()} == {k: v[1] for k, v in want.items()}
+
+
+def test_matches_stay_within_groups(spark):
+    a = spark.createDataFrame([(1, "A", 10.0, 10.0, "x"), (1, "A", 10.0, 10.0, "y"), (2, "B", 0.0, 0.0, "z")],
+                              "line_no long, airport string, a_lat double, a_lon double, day string")
+    s = spark.createDataFrame([(1, "NEAR", 10.0, 10.1, "x"), (2, "ANTIPODE", -10.0, -170.0, "y")],
+                              "station_ord long, station string, s_lat double, s_lon double, day string")
+    assert {(r.line_no, r.day, r.station) for r in nearest_station(a, s, by=("day",)).collect()} == {
+        (1, "x", "NEAR"), (1, "y", "ANTIPODE")}
