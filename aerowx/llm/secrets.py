@@ -3,7 +3,9 @@
 Patterns find assignments to telling names, access keys and long hexadecimal
 runs. The random field learns from what they find how secrets look and where
 they stand, tags every word as begin, inside or outside of a secret, and so adds
-secrets that no pattern describes.
+secrets that no pattern describes. So that it doesn't just repeat the patterns, it
+also sees each match without the names nearby, and without the length and
+alphabet that the patterns ask for.
 """
 
 from __future__ import annotations
@@ -36,16 +38,26 @@ _HEX_RUN = 16
 
 FEATURES = ["any", "chars_4", "chars_8", "chars_12", "chars_16", "chars_24", "chars_40", "hexadecimal", "digit",
             "digits_6", "letters_and_digits", "mixed_case", "sign_only", "name", "name_1_before", "name_2_before",
-            "code_before", "code_after", "name_in_text", "many_signs_in_text"]
+            "code_before", "code_after", "name_in_text", "many_signs_in_text", "turns_4", "turns_7", "joined_parts"]
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
+def _bits(*names: str) -> np.uint32:
+    return np.uint32(sum(1 << FEATURES.index(name) for name in names))
+
+
+# What the patterns ask for: telling names, and long words of few kinds of characters.
+_NAMED = _bits("name", "name_1_before", "name_2_before", "name_in_text")
+_SHAPED = _bits("hexadecimal", "digits_6", "chars_12", "chars_16", "chars_24", "chars_40")
+
+
 def _mask(chars: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(chars)).astype(np.uint8)
 
 
 _DIGIT, _LOWER, _UPPER = _mask(b"0123456789"), _mask(bytes(range(97, 123))), _mask(bytes(range(65, 91)))
 _HEXADECIMAL = _mask(b"0123456789abcdef")
+_JOINT = _mask(b".:/@-")
 _SIGN = _mask(bytes(set(range(33, 127)) - set(b"0123456789.,;'") - set(range(65, 91)) - set(range(97, 123))))
 
 
@@ -82,7 +94,12 @@ def word_features(words: Words) -> np.ndarray:
         return np.zeros(0, np.uint32)
     size = words.ends - words.starts
     count = {k: np.add.reduceat(m[words.data], words.starts, dtype=np.int32) for k, m in
-             (("digit", _DIGIT), ("lower", _LOWER), ("upper", _UPPER), ("hex", _HEXADECIMAL), ("sign", _SIGN))}
+             (("digit", _DIGIT), ("lower", _LOWER), ("upper", _UPPER), ("hex", _HEXADECIMAL), ("sign", _SIGN), ("joint", _JOINT))}
+    # Places where a digit follows a letter or a letter a digit: many in random strings, few in names and addresses.
+    digit, letter = _DIGIT[words.data], (_LOWER | _UPPER)[words.data]
+    turns = np.zeros(len(words.data), np.uint8)
+    turns[1:] = digit[1:] & letter[:-1] | letter[1:] & digit[:-1]
+    turns = np.add.reduceat(turns, words.starts, dtype=np.int32)
     letters = count["lower"] + count["upper"]
     name = np.zeros(n, bool)
     name[[np.searchsorted(words.starts, m.start(), side="right") - 1 for m in _NAME.finditer(words.data)]] = True
@@ -103,7 +120,7 @@ def word_features(words: Words) -> np.ndarray:
         (count["hex"] >= 8) & (count["hex"] == letters + count["digit"]), count["digit"] > 0, count["digit"] >= 6,
         (letters > 0) & (count["digit"] > 0), (count["lower"] > 1) & (count["upper"] > 1), letters + count["digit"] == 0,
         name, neighbour(name, 1), neighbour(name, 2), neighbour(code, 1), neighbour(code, -1),
-        named_texts[owner], many_signs[owner]]
+        named_texts[owner], many_signs[owner], turns >= 4, turns >= 7, count["joint"] >= 3]
     bits = np.zeros(n, np.uint32)
     for i, column in enumerate(columns):
         bits |= column.astype(np.uint32) << np.uint32(i)
@@ -212,7 +229,11 @@ def _word_bounds(words: Words, doc: int, text: str) -> tuple[np.ndarray, np.ndar
 
 
 def _training_windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels around each word that looks like code or a name, and around some others."""
+    """Features and labels around each word that looks like code or a name, and around some others.
+
+    Windows with a secret come three times: as they are, without names, and
+    without what the patterns ask of a secret's own shape.
+    """
     words = split_words(part.column("text"))
     bits = word_features(words)
     labels = np.zeros(len(words), np.int8)
@@ -220,19 +241,25 @@ def _training_windows(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         spans = pattern_spans(text)
         if spans:
             starts, ends = _word_bounds(words, doc, text)
-            for start, end, _ in spans:
+            for start, end, kind in spans:
+                if kind == "assign":
+                    start = _ASSIGN.match(text, start).start(2)
                 first, last = np.searchsorted(ends, start, side="right"), np.searchsorted(starts, end)
                 own = labels[words.first[doc] + first:words.first[doc] + last]
                 if not own.any():
                     own[:] = INSIDE
                     own[:1] = BEGIN
-    telling = bits & np.uint32(sum(1 << FEATURES.index(f) for f in ("letters_and_digits", "digits_6", "name"))) > 0
+    telling = bits & _bits("letters_and_digits", "digits_6", "name") > 0
     telling[::97] = True
     centres = np.flatnonzero(telling)
     texts = owners(words.first, centres)
     centres = centres[(centres - REACH >= words.first[texts]) & (centres + REACH < words.first[texts + 1])]
     around = centres[:, None] + np.arange(-REACH, REACH + 1)
-    return bits[around], labels[around]
+    bits, labels = bits[around], labels[around]
+    own = labels.any(axis=1)
+    mixed = (labels[own] > 0) & (bits[own] & _bits("letters_and_digits") > 0)
+    shapeless = np.where(mixed, bits[own] & ~_SHAPED, bits[own])
+    return np.concatenate([bits, bits[own] & ~_NAMED, shapeless]), np.concatenate([labels, labels[own], labels[own]])
 
 
 def fit_secrets(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS, max_windows: int = SAMPLE_WINDOWS) -> SecretTagger:
