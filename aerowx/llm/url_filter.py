@@ -29,6 +29,8 @@ ORDER = 5
 PRIOR = 2.0
 SCORE_STEP = 0.01
 MAX_SCORE = 10.0
+# Grams that make up more than one in so many of all are broadcast; so there can't be more of them.
+_FREQUENT = 10_000
 _BYTE_BITS = 9
 # Whole multiples of this add up to the same sum in any order.
 _UNIT = 2.0 ** -30
@@ -147,7 +149,9 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
     """``urls`` with the model's ``score`` of column ``url`` as last column.
 
     The score is the log-likelihood as an accepted URL less that as a rejected
-    one, per byte; 0 for an empty or null URL.
+    one, per byte; 0 for an empty or null URL. It replaces a column of that name.
+    Grams that most URLs share, as in ``https://``, meet their values by a
+    broadcast, so only the others are shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +164,18 @@ def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
     given = _stored(urls.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")), "urls")
     grams = given.select("row", "given.url").mapInArrow(run, "row long, gram long")
     # Grams that the model has not seen are scored by their shorter contexts.
-    unseen = grams.select("gram").distinct().select("gram", F.lit(0).cast("long"), F.lit(0).cast("long"))
+    uses = _stored(grams.groupBy("gram").agg(F.count("*").alias("uses")), "url-gram-uses")
+    unseen = uses.select("gram", F.lit(0).cast("long"), F.lit(0).cast("long"))
     known = _gram_probabilities(_stored(model.counts.union(unseen), "url-grams"))
     units = F.round((F.log("p_accepted") - F.log("p_rejected")) / _UNIT).cast("long")
     values = _stored(known.select("gram", units.alias("units")), "url-values")
-    scores = (grams.join(values, "gram").groupBy("row")
+    total = uses.agg(F.sum("uses")).first()[0] or 0
+    frequent = F.broadcast(values.join(F.broadcast(uses.where(F.col("uses") > total / _FREQUENT)), "gram", "left_semi"))
+    others = grams.join(frequent, "gram", "left_anti").join(values, "gram")
+    scores = (grams.join(frequent, "gram").unionByName(others).groupBy("row")
               .agg((F.sum("units") * _UNIT / F.count("*")).alias("score")))
-    return given.join(scores, "row", "left").select("given.*", F.coalesce("score", F.lit(0.0)).alias("score"))
+    kept = [F.col("given")[name].alias(name) for name in urls.columns if name.lower() != "score"]
+    return given.join(scores, "row", "left").select(*kept, F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def _threshold(scored: DataFrame) -> float:

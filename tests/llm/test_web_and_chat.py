@@ -33,12 +33,25 @@ def test_language_models_tell_urls_apart(spark):
     assert all((r.score >= model.threshold) == r.accepted for r in scored)
 
 
-def test_url_scores_follow_exact_counts(spark):
+def test_verdicts_follow_rules_then_models(spark):
+    # Made-up URLs: rules decide those on .org and .com, the models those on .net.
+    rows = [(i, ("https://{}{}.example.org/{}/{}" if i % 4 < 2 else "https://{}{}.example.net/{}/{}").format(
+        *(("news", i, "en/story", i) if i % 2 else ("casino", i, "es/bonus", i)))) for i in range(800)]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
+    assert len(judged) == 800 and sum(r.rule is None for r in judged) == 400
+    assert all(r.verdict == ("allow" if r.page_id % 2 else "block") for r in judged if r.path[:5] != "/en/1")
+
+
+@pytest.mark.parametrize("frequent", [10_000, 50])
+def test_url_scores_follow_exact_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(url_filter, "_FREQUENT", frequent)
     rng = random.Random(3)
     # Made-up URLs with many different contexts.
     rows = [(f"http://{rng.randbytes(12).hex()}.example/{rng.randrange(10 ** 9)}", i % 3 == 0) for i in range(3000)]
     model = url_filter.fit_url_model(spark.createDataFrame(rows, "url string, accepted boolean"))
-    frame = spark.createDataFrame(rows[:50] + [("é", True), ("", True), (None, True)], "url string, accepted boolean")
+    # A score that is there already is replaced.
+    frame = spark.createDataFrame([(u, "x") for u, _ in rows[:50]] + [("é", "x"), ("", None), (None, "x")],
+                                  "url string, Score string")
 
     def events(url):
         padded = [0] * 5 + [b + 1 for b in url.encode()]
