@@ -100,6 +100,18 @@ def test_candidates_stay_few_where_stations_crowd(spark):
     assert {r.line_no: r.station_ord for r in nearest_station(a, s).collect()} == {k: v[1] for k, v in want.items()}
 
 
+def test_candidates_stay_few_outside_dense_regions(spark):
+    rng = random.Random(6)
+    stations = [(i, f"S{i}", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(2_000)]
+    stations += [(i, f"C{i}", rng.uniform(20, 60), rng.uniform(-180, -60)) for i in range(2_000, 20_000)]
+    airports = [(i, "ANY", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(200)]
+    a = spark.createDataFrame(airports, "line_no long, airport string, a_lat double, a_lon double")
+    s = spark.createDataFrame(stations, "station_ord long, station string, s_lat double, s_lon double")
+    assert candidate_stations(a, s).count() < 100 * len(airports)
+    want = _brute(airports, stations)
+    assert {r.line_no: r.station_ord for r in nearest_station(a, s).collect()} == {k: v[1] for k, v in want.items()}
+
+
 def test_matches_stay_within_groups(spark):
     a = spark.createDataFrame([(1, "A", 10.0, 10.0, "x"), (1, "A", 10.0, 10.0, "y"), (2, "B", 0.0, 0.0, "z")],
                               "line_no long, airport string, a_lat double, a_lon double, day string")
