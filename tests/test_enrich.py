@@ -95,3 +95,12 @@ def test_enrich_can_keep_coordinates(spark):
                                 "ORIGIN_STATION_LONG", "DEST_AIRPORT_LAT", "DEST_AIRPORT_LONG",
                                 "DEST_STATION_LAT", "DEST_STATION_LONG"]
     assert out.count() == ops.enrich(flights, lookup, weather).count()
+
+
+def test_flights_are_dealt_out_before_they_get_their_weather(spark):
+    tables = _tables(spark)
+    out = ops.enrich(*tables, parts=3)
+    above, _ = out._jdf.queryExecution().optimizedPlan().toString().split("Repartition 3")
+    assert above.count("Join Inner") == 4
+    assert out.rdd.getNumPartitions() == 3
+    assert sorted(map(str, out.collect())) == sorted(map(str, ops.enrich(*tables).collect()))
