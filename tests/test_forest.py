@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from aerowx.models import forest as rf
+from aerowx.plans import training
 from aerowx.plans.training import prepare
 
 
@@ -59,3 +60,12 @@ def test_same_seed_same_rmse(spark):
 
 def _parts(p):
     return p.train, p.test, p.indexer
+
+
+def test_rows_of_a_fit_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 300)
+    rows = spark.range(2000).select(F.col("id").cast("double").alias("label"), F.array(F.rand(1), F.rand(2)).alias("features"))
+    split = training.prepare(rows)
+    assert max(split.rows.rdd.glom().map(len).collect()) <= 300
+    assert split.rows.count() == 2000
+    assert rf.evaluate(rf.train(split.train, split.indexer, num_trees=2), split.test)[1] == split.test.count()
