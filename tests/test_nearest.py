@@ -6,7 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from aerowx.operators import nearest
 from aerowx.operators.nearest import approx_nearest_station, candidate_stations, nearest_station
 
 R = 6371.0
@@ -112,6 +114,14 @@ def test_candidates_stay_few_outside_dense_regions(spark):
     assert {r.line_no: r.station_ord for r in nearest_station(a, s).collect()} == {k: v[1] for k, v in want.items()}
 
 
+def test_search_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "AIRPORTS_PER_TASK", 50)
+    airports, stations = _points(7, 200, 500)
+    a = spark.createDataFrame(airports, "line_no long, airport string, a_lat double, a_lon double")
+    s = spark.createDataFrame(stations, "station_ord long, station string, s_lat double, s_lon double")
+    assert candidate_stations(a, s).select(F.spark_partition_id()).distinct().count() == 4
+
+
 def test_matches_stay_within_groups(spark):
     a = spark.createDataFrame([(1, "A", 10.0, 10.0, "x"), (1, "A", 10.0, 10.0, "y"), (2, "B", 0.0, 0.0, "z")],
                               "line_no long, airport string, a_lat double, a_lon double, day string")
