@@ -45,6 +45,18 @@ def test_merge_aligns_columns_by_name(spark, tmp_dir):
     assert _stored(spark, f"{tmp_dir}/out", "a string, b string, c string") == want
 
 
+def test_files_are_split_unless_fields_span_lines(spark, tmp_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    plain = "".join(f'{i},"say ""{i}"", twice"\n' for i in range(200))
+    for name, more, whole in (("plain", "", False), ("break", '1,"x\ny"\n', True), ("return", "1,x\ry\n", True)):
+        _write(f"{tmp_dir}/{name}/a.csv", "a,b\n" + plain + more)
+        rows = read_by_name(session, f"{tmp_dir}/{name}")
+        assert (rows.rdd.getNumPartitions() == 1) == whole
+        assert {r.b for r in rows.collect()} >= {f'say "{i}", twice' for i in range(200)}
+        assert rows.count() == 200 + whole
+
+
 def test_a_row_of_another_width_fails(spark, tmp_dir):
     _write(f"{tmp_dir}/in/a.csv", "a,b\n1,2\n3\n")
     with pytest.raises(Exception, match="[Mm]alformed"):
