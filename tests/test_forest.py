@@ -69,3 +69,15 @@ def test_rows_of_a_fit_are_spread_over_tasks(spark, monkeypatch):
     assert max(split.rows.rdd.glom().map(len).collect()) <= 300
     assert split.rows.count() == 2000
     assert rf.evaluate(rf.train(split.train, split.indexer, num_trees=2), split.test)[1] == split.test.count()
+
+
+def test_repeated_runs_share_rows_and_indexer(spark, monkeypatch):
+    rows, fits = _labeled(spark, 1500), []
+    fit = training.feats.fit_indexer
+    monkeypatch.setattr(training, "labeled_arrays", lambda *_: rows)
+    monkeypatch.setattr(training.feats, "fit_indexer", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    runs = training.repeat_holdout_runs(spark, "", runs=2).collect()
+    assert len(fits) == 1
+    for run in runs:
+        alone = rf.fit_and_score(*_parts(prepare(rows, seed=run["seed"])))[1]
+        assert abs(run["rmse"] - alone.rmse) < 1e-9
