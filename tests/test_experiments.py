@@ -55,9 +55,9 @@ def test_best_point_is_least_of_its_grids(spark, small_dir):
     params, best = training.best_grid_point(p)
     assert params["max_depth"] in rf.DEPTH_GRID and params["max_bins"] in rf.BINS_GRID + [32]
     assert params["num_trees"] in rf.TREES_GRID
-    points = [rmse for param, grid in (("max_depth", rf.DEPTH_GRID), ("max_bins", rf.BINS_GRID),
-                                       ("num_trees", rf.TREES_GRID))
+    points = [rmse for param, grid in (("max_depth", rf.DEPTH_GRID), ("max_bins", rf.BINS_GRID))
               for _, rmse, _ in rf.sweep(p.train, p.test, p.indexer, param, grid)]
+    points += [rmse for _, rmse in rf.sweep_first_trees(p.train, p.test, p.indexer, rf.TREES_GRID)]
     assert best == min(points)
 
 

@@ -71,6 +71,18 @@ def test_rows_of_a_fit_are_spread_over_tasks(spark, monkeypatch):
     assert rf.evaluate(rf.train(split.train, split.indexer, num_trees=2), split.test)[1] == split.test.count()
 
 
+def test_first_trees_of_one_fit_serve_every_count(spark, monkeypatch):
+    p = prepare(_labeled(spark, 1500))
+    fitted = []
+    build = rf.forest
+    monkeypatch.setattr(rf, "forest", lambda **params: fitted.append(params["num_trees"]) or build(**params))
+    found = dict(rf.sweep_first_trees(p.train, p.test, p.indexer, [2, 5, 8]))
+    assert fitted == [8]
+    whole = build(num_trees=8).fit(p.indexer.transform(p.train)).transform(p.indexer.transform(p.test))
+    assert abs(found[8] - rf.rmse_frame(whole).first()["rmse"]) < 1e-9
+    assert len(set(found.values())) == 3
+
+
 def test_repeated_runs_share_rows_and_indexer(spark, monkeypatch):
     rows, fits = _labeled(spark, 1500), []
     fit = training.feats.fit_indexer
